@@ -62,11 +62,16 @@ def compact_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
     return path
 
 
-def delete_expired_partitions(spark: SparkSession, path: str, date_col: str, keep_from) -> list[str]:
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def delete_expired_partitions(spark: SparkSession, path: str, date_col: str, keep_from,
+                              drop_undated: bool = True) -> list[str]:
     """Remove whole date partitions older than ``keep_from`` from a date-partitioned table.
 
     Partition folders are enumerated through Hadoop's FileSystem API so this works on
-    any shared store; only folders named ``<date_col>=<date>`` are touched."""
+    any shared store; only folders named ``<date_col>=<date>`` are touched. The
+    partition of rows without a date is removed too unless ``drop_undated`` is false."""
     import datetime as dt
 
     jvm = spark.sparkContext._jvm
@@ -81,6 +86,11 @@ def delete_expired_partitions(spark: SparkSession, path: str, date_col: str, kee
         if not status.isDirectory() or not name.startswith(f"{date_col}="):
             continue
         value = name.split("=", 1)[1]
+        if value == NULL_PARTITION:
+            if drop_undated:
+                fs.delete(status.getPath(), True)
+                removed.append(value)
+            continue
         try:
             day = dt.date.fromisoformat(value)
         except ValueError:
