@@ -87,7 +87,8 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
 
 
 def runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
-         value_col: str, ts_col: str, member: Column | None = None) -> DataFrame:
+         value_col: str, ts_col: str, member: Column | None = None,
+         extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Maximal runs of consecutive rows with equal non-null ``value_col`` (or, when
     ``member`` is given, consecutive rows where ``member`` is true). Returns one row
     per run: keys, value, run_start, run_end, run_length and the run's rows'
@@ -109,4 +110,4 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Col
             .agg(F.first(v, ignorenulls=True).alias("value"),
                  F.min(ts_col).alias("run_start"), F.max(ts_col).alias("run_end"),
                  F.count(F.lit(1)).alias("run_length"),
-                 F.max(v).alias("max_value"), F.min(v).alias("min_value")))
+                 F.max(v).alias("max_value"), F.min(v).alias("min_value"), *extra_aggs))
