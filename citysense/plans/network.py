@@ -314,13 +314,15 @@ CORRELATION_MATRIX_SQL = " UNION ALL ".join(
     _corr_sql(x, y, "air_feed") for x in AIR_MEASURES for y in AIR_MEASURES if x != y)
 
 
-def asof_weather_join(spark: SparkSession, data_dir: str, tolerance_hours: float = 2.0) -> DataFrame:
+def asof_weather_frame(spark: SparkSession, data_dir: str, tolerance_hours: float = 2.0,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Latest weather of the nearest station at or before each traffic reading.
 
     Traffic rows and the weather rows of their station are put in one sequence per
     station ordered by time (weather first on equal times, then table order); the last
     weather reading is carried forward along it. The carry runs per (station, time
-    block), so a station serving many sensors does not serialise on one task."""
+    block), so a station serving many sensors does not serialise on one task.
+    ``keep`` names further traffic columns to carry along."""
     t = Tables(spark, data_dir)
     w = t.weather(with_order=True).filter(F.col("station_id").isNotNull() & F.col("timestamp").isNotNull())
     stations = most_frequent_position(w, "station_id")
@@ -333,23 +335,33 @@ def asof_weather_join(spark: SparkSession, data_dir: str, tolerance_hours: float
                  ["location_lat", "location_lon"], "left")
     wx = F.struct(F.col("timestamp").alias("weather_ts"), "temperature", "precipitation")
     wx_type = w.select(wx).schema[0].dataType
+    extra = F.struct(*[F.col(c) for c in keep]) if keep else F.lit(None)
+    extra_type = tr.select(extra.alias("x")).schema[0].dataType
     seq = (w.select("station_id", "timestamp", F.lit(0).alias("_kind"), "_order", wx.alias("_wx"),
-                    F.lit(None).cast("string").alias("sensor_id"))
+                    F.lit(None).cast("string").alias("sensor_id"), F.lit(None).cast(extra_type).alias("_extra"))
            .unionByName(tr.filter(F.col("station_id").isNotNull()).select(
                "station_id", "timestamp", F.lit(1).alias("_kind"), "_order",
-               F.lit(None).cast(wx_type).alias("_wx"), "sensor_id")))
+               F.lit(None).cast(wx_type).alias("_wx"), "sensor_id", extra.cast(extra_type).alias("_extra"))))
     order = [F.col("timestamp"), F.col("_kind"), F.col("_order")]
     carried = carry_last(seq, ["station_id"], order, time_block("timestamp", 6 * 3600), F.col("_wx"),
                          "_last", include_current=True)
     hits = carried.filter(F.col("_kind") == 1)
     fresh = (F.col("_last.weather_ts") >= F.col("timestamp") - F.make_dt_interval(
         mins=F.lit(int(tolerance_hours * 60))))
-    res = hits.select("sensor_id", "timestamp", "station_id", "_order",
-                      F.when(fresh, F.col("_last")).alias("_w"))
-    matched = res.select("sensor_id", "timestamp", "station_id", "_order",
-                         F.col("_w.weather_ts").alias("weather_ts"), F.col("_w.temperature").alias("temperature"),
-                         F.col("_w.precipitation").alias("precipitation"))
+    res = hits.select("sensor_id", "timestamp", "station_id", "_extra", F.when(fresh, F.col("_last")).alias("_w"))
+    matched = res.select("sensor_id", "timestamp", "station_id", F.col("_w.weather_ts").alias("weather_ts"),
+                         F.col("_w.temperature").alias("temperature"),
+                         F.col("_w.precipitation").alias("precipitation"),
+                         *[F.col(f"_extra.{c}").alias(c) for c in keep])
     no_station = tr.filter(F.col("station_id").isNull()).select(
-        "sensor_id", "timestamp", "station_id", "_order", F.lit(None).cast("timestamp_ntz").alias("weather_ts"),
-        F.lit(None).cast("double").alias("temperature"), F.lit(None).cast("double").alias("precipitation"))
-    return matched.unionByName(no_station).drop("_order")
+        "sensor_id", "timestamp", "station_id", F.lit(None).cast("timestamp_ntz").alias("weather_ts"),
+        F.lit(None).cast("double").alias("temperature"), F.lit(None).cast("double").alias("precipitation"),
+        *[F.col(c) for c in keep])
+    return matched.unionByName(no_station)
+
+
+def asof_weather_join(spark: SparkSession, data_dir: str, tolerance_hours: float = 2.0) -> DataFrame:
+    """Each located traffic reading with its nearest station's latest weather within
+    the tolerance (weather columns null when there is none)."""
+    return asof_weather_frame(spark, data_dir, tolerance_hours).select(
+        "sensor_id", "timestamp", "station_id", "weather_ts", "temperature", "precipitation")
