@@ -328,3 +328,18 @@ SELECT 'traffic' AS feed, sensor_id, timestamp, 'avg_speed' AS measure, avg_spee
 UNION ALL SELECT 'weather', station_id, timestamp, 'temperature', temperature, 'degC' FROM weather_feed
 UNION ALL SELECT 'energy', meter_id, timestamp, 'power_consumption', power_consumption, 'kW' FROM energy_feed
 """
+
+
+def _latest_sql() -> str:
+    from citysense.plans.warehouse import _long_ordered_sql
+    long = _long_ordered_sql(", location_lat, location_lon")
+    return f"""
+WITH l AS ({long}),
+d AS (SELECT *, row_number() OVER (PARTITION BY device_id, measurement_type ORDER BY timestamp DESC, frn DESC) AS rn
+      FROM l WHERE timestamp <= TIMESTAMP '2025-03-31 00:00:00')
+SELECT device_id AS sensor_id, measurement_type AS measure, timestamp, value, location_lat, location_lon FROM d WHERE rn = 1
+"""
+
+
+# Reference SQL; reads views exposing ``file_row_number``.
+LATEST_READINGS_ORDERED_SQL = _latest_sql()

@@ -155,3 +155,46 @@ def recommend_emergency_priority(spark: SparkSession, data_dir: str) -> DataFram
     z = z.withColumn("priority_score", (F.col("_pa") + F.col("_pp") + F.col("_ps")) / 3)
     rank = F.row_number().over(Window.orderBy(F.col("priority_score").desc(), F.col("zone_id")))
     return z.select("zone_id", "alerts", "population", "mean_speed", "priority_score", rank.cast("int").alias("rank"))
+
+
+# Reference SQL for the alert jobs; reads views exposing ``file_row_number``.
+def _episodes_sql() -> str:
+    from citysense.plans.warehouse import _long_ordered_sql
+    return f"""
+WITH l AS ({_long_ordered_sql()}),
+d AS (SELECT *, row_number() OVER (PARTITION BY device_id, measurement_type, timestamp ORDER BY frn DESC) AS rn FROM l),
+rd AS (SELECT device_id, sensor_type, measurement_type AS metric, timestamp, value FROM d WHERE rn = 1),
+j AS (SELECT rd.*, r.rule_id, r.severity, greatest(r.lower_limit - rd.value, rd.value - r.upper_limit) AS dist
+      FROM rd JOIN alert_rules r ON r.sensor_type = rd.sensor_type AND r.metric = rd.metric),
+b AS (SELECT *, COALESCE(dist > 0, false) AS br FROM j),
+p AS (SELECT *, COALESCE(lag(br) OVER (PARTITION BY rule_id, device_id ORDER BY timestamp), false) AS pbr FROM b),
+s AS (SELECT *, sum(CASE WHEN br AND NOT pbr THEN 1 ELSE 0 END) OVER (PARTITION BY rule_id, device_id ORDER BY timestamp
+        ROWS UNBOUNDED PRECEDING) AS ep FROM p),
+eps AS (SELECT rule_id, device_id, any_value(severity) AS severity, any_value(metric) AS metric, min(timestamp) AS start_ts,
+               max(timestamp) AS end_ts, count(*) AS n_readings, arg_max(value, (dist, timestamp)) AS peak
+        FROM s WHERE br GROUP BY rule_id, device_id, ep)
+"""
+
+
+THRESHOLD_ALERT_EPISODES_ORDERED_SQL = _episodes_sql() + """
+SELECT rule_id, device_id, severity, start_ts, end_ts, n_readings, peak FROM eps
+"""
+
+RESPONSE_TRIGGERS_ORDERED_SQL = _episodes_sql() + """
+, q AS (SELECT e.*, r.quiet_minutes, r.action, lag(end_ts) OVER (PARTITION BY e.rule_id, e.device_id ORDER BY start_ts) AS pe
+        FROM eps e JOIN alert_rules r USING (rule_id))
+SELECT rule_id, device_id, start_ts, action FROM q
+WHERE pe IS NULL OR epoch(start_ts) - epoch(pe) >= quiet_minutes * 60
+"""
+
+ANOMALY_CONTEXT_ORDERED_SQL = _episodes_sql() + """
+, bf AS (SELECT e.rule_id, e.device_id, e.start_ts, avg(rd.value) AS mean_before, count(rd.value) AS n_before
+         FROM eps e LEFT JOIN rd ON rd.device_id = e.device_id AND rd.metric = e.metric
+           AND rd.timestamp >= e.start_ts - INTERVAL 6 HOUR AND rd.timestamp < e.start_ts
+         GROUP BY 1, 2, 3),
+af AS (SELECT e.rule_id, e.device_id, e.start_ts, avg(rd.value) AS mean_after, count(rd.value) AS n_after
+       FROM eps e LEFT JOIN rd ON rd.device_id = e.device_id AND rd.metric = e.metric
+         AND rd.timestamp > e.end_ts AND rd.timestamp <= e.end_ts + INTERVAL 6 HOUR
+       GROUP BY 1, 2, 3)
+SELECT rule_id, device_id, start_ts, mean_before, n_before, mean_after, n_after FROM bf JOIN af USING (rule_id, device_id, start_ts)
+"""

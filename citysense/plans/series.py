@@ -376,3 +376,93 @@ p AS (SELECT *, last(signal IGNORE NULLS) OVER (PARTITION BY meter_id ORDER BY h
 SELECT meter_id, hour_ts, short_mean, long_mean, signal,
        COALESCE(signal <> prev AND signal <> 0 AND prev <> 0, false) AS crossover FROM p
 """
+
+
+# Reference SQL for the order-dependent jobs above. "Table order" is each row's
+# position in its file, so these read views that expose it as ``file_row_number``
+# (DuckDB: read_parquet(path, file_row_number = true)).
+DEDUPED_TRAFFIC_CTE = """
+WITH d AS (
+  SELECT *, count(*) OVER (PARTITION BY sensor_id, timestamp) AS copies,
+         row_number() OVER (PARTITION BY sensor_id, timestamp ORDER BY file_row_number DESC) AS rn
+  FROM traffic_feed WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL
+), dd AS (SELECT * FROM d WHERE rn = 1)
+"""
+
+DEDUPE_READINGS_ORDERED_SQL = DEDUPED_TRAFFIC_CTE + """
+SELECT sensor_id, timestamp, vehicle_count, avg_speed, congestion_level, road_type, copies FROM dd
+"""
+
+INTERPOLATED_SPEEDS_CTE = DEDUPED_TRAFFIC_CTE + """
+, o AS (
+  SELECT *,
+    last_value(CASE WHEN avg_speed IS NOT NULL THEN timestamp END IGNORE NULLS) OVER wp AS t0,
+    last_value(avg_speed IGNORE NULLS) OVER wp AS v0,
+    first_value(CASE WHEN avg_speed IS NOT NULL THEN timestamp END IGNORE NULLS) OVER wn AS t1,
+    first_value(avg_speed IGNORE NULLS) OVER wn AS v1
+  FROM dd
+  WINDOW wp AS (PARTITION BY sensor_id ORDER BY timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         wn AS (PARTITION BY sensor_id ORDER BY timestamp ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+), f AS (
+  SELECT *, COALESCE(avg_speed IS NULL AND t0 IS NOT NULL AND t1 IS NOT NULL AND epoch(t1) - epoch(t0) < 3600, false) AS filled_flag
+  FROM o
+), fs AS (
+  SELECT *, CASE WHEN avg_speed IS NOT NULL THEN avg_speed
+                 WHEN filled_flag THEN v0 + (v1 - v0) * (epoch(timestamp) - epoch(t0)) / (epoch(t1) - epoch(t0)) END AS filled_speed
+  FROM f
+)
+"""
+
+INTERPOLATE_SHORT_GAPS_ORDERED_SQL = INTERPOLATED_SPEEDS_CTE + """
+SELECT sensor_id, timestamp, avg_speed, filled_speed, filled_flag FROM fs
+"""
+
+MISSING_IMPACT_ORDERED_SQL = INTERPOLATED_SPEEDS_CTE + """
+SELECT sensor_id, CAST(timestamp AS DATE) AS date_day, count(*) AS rows, count(avg_speed)::DOUBLE / count(*) AS coverage,
+       avg(avg_speed) AS raw_mean, avg(filled_speed) AS filled_mean, avg(filled_speed) - avg(avg_speed) AS diff
+FROM fs GROUP BY 1, 2
+"""
+
+FORWARD_FILL_CONGESTION_ORDERED_SQL = DEDUPED_TRAFFIC_CTE + """
+SELECT sensor_id, timestamp, congestion_level,
+       COALESCE(congestion_level, last_value(congestion_level IGNORE NULLS) OVER (
+         PARTITION BY sensor_id ORDER BY timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS filled_level
+FROM dd
+"""
+
+STUCK_VALUE_RUNS_ORDERED_SQL = """
+WITH u AS (
+  SELECT sensor_id, timestamp, location_lat, location_lon, vehicle_count, avg_speed, congestion_level, road_type,
+         min(file_row_number) AS r
+  FROM traffic_feed WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL
+), s AS (SELECT *, lag(avg_speed) OVER (PARTITION BY sensor_id ORDER BY timestamp, r) AS pv FROM u),
+g AS (SELECT *, sum(CASE WHEN avg_speed IS NOT NULL AND (pv IS NULL OR pv <> avg_speed) THEN 1 ELSE 0 END)
+        OVER (PARTITION BY sensor_id ORDER BY timestamp, r ROWS UNBOUNDED PRECEDING) AS run FROM s)
+SELECT sensor_id, any_value(avg_speed) AS value, min(timestamp) AS run_start, max(timestamp) AS run_end,
+       count(*) AS run_length
+FROM g WHERE avg_speed IS NOT NULL GROUP BY sensor_id, run HAVING count(*) >= 3
+"""
+
+RATE_CTE = """
+WITH d AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, timestamp ORDER BY file_row_number DESC) AS rn
+  FROM energy_feed WHERE meter_id IS NOT NULL AND timestamp IS NOT NULL AND power_consumption IS NOT NULL
+), l AS (
+  SELECT meter_id, timestamp, power_consumption, lag(power_consumption) OVER w AS prev_value, lag(timestamp) OVER w AS pt
+  FROM d WHERE rn = 1 WINDOW w AS (PARTITION BY meter_id ORDER BY timestamp)
+), r AS (
+  SELECT meter_id, timestamp, power_consumption, prev_value, power_consumption - prev_value AS diff,
+         CASE WHEN prev_value <> 0 THEN 100.0 * (power_consumption - prev_value) / prev_value END AS pct_change,
+         (power_consumption - prev_value) / ((epoch(timestamp) - epoch(pt)) / 3600.0) AS per_hour,
+         epoch(timestamp) - epoch(pt) AS secs
+  FROM l
+)
+"""
+
+RATE_OF_CHANGE_ORDERED_SQL = RATE_CTE + """
+SELECT meter_id, timestamp, power_consumption, prev_value, diff, pct_change, per_hour FROM r
+"""
+
+OUTLIERS_RATE_ORDERED_SQL = RATE_CTE + """
+SELECT meter_id, timestamp, power_consumption, per_hour FROM r WHERE secs >= 1 AND abs(per_hour) > 200
+"""

@@ -108,7 +108,7 @@ def _long_sql(with_value_filter: bool = True) -> str:
     return f"SELECT * FROM ({body}) WHERE {cond}"
 
 
-LONG_READINGS_SQL = _long_sql()
+LONG_READINGS_QUERY = _long_sql()
 
 
 def device_hour_partials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def warehouse_hourly_aggregates(spark: SparkSession, data_dir: str, output_dir:
 
 def _agg_sql(period: str) -> str:
     return f"""
-WITH l AS ({LONG_READINGS_SQL}),
+WITH l AS ({LONG_READINGS_QUERY}),
 z AS (SELECT l.*, r.zone_id FROM l LEFT JOIN sensor_registry r ON r.sensor_id = l.device_id)
 SELECT zone_id, sensor_type, {period}, measurement_type AS metric_name,
        CAST(round(CAST(avg(value) AS DECIMAL(38,12)), 6) AS DECIMAL(15,6)) AS avg_value,
@@ -635,3 +635,34 @@ def layout_compaction(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 LAYOUT_COMPACTION_SQL = "SELECT * FROM traffic_feed"
+
+
+def _long_ordered_sql(extra: str = "") -> str:
+    """Long readings with each row's file position (``file_row_number``) for reference SQL."""
+    base = _long_sql()
+    return base.replace(" AS value FROM ", f" AS value, file_row_number AS frn{extra} FROM ")
+
+
+SENSOR_READINGS_FACT_ORDERED_SQL = f"""
+WITH l AS ({_long_ordered_sql()}),
+c AS (SELECT *, TRY_CAST(value AS DECIMAL(15,6)) AS dv FROM l),
+d AS (SELECT *, row_number() OVER (PARTITION BY device_id, timestamp, measurement_type ORDER BY frn DESC) AS rn
+      FROM c WHERE dv IS NOT NULL)
+SELECT device_id AS sensor_id, sensor_type, timestamp, measurement_type, dv AS value,
+       CASE measurement_type WHEN 'vehicle_count' THEN 'vehicles' WHEN 'avg_speed' THEN 'km/h'
+         WHEN 'pm25' THEN 'ug/m3' WHEN 'pm10' THEN 'ug/m3' WHEN 'no2' THEN 'ug/m3' WHEN 'co' THEN 'mg/m3'
+         WHEN 'temperature' THEN 'degC' WHEN 'humidity' THEN '%' WHEN 'wind_speed' THEN 'm/s'
+         WHEN 'wind_direction' THEN 'deg' WHEN 'precipitation' THEN 'mm' WHEN 'pressure' THEN 'hPa'
+         WHEN 'power_consumption' THEN 'kW' WHEN 'voltage' THEN 'V' WHEN 'current' THEN 'A'
+         WHEN 'power_factor' THEN 'ratio' END AS unit,
+       CAST(1 AS DECIMAL(3,2)) AS quality_score,
+       CASE measurement_type
+         WHEN 'avg_speed' THEN value < 0 OR value > 100
+         WHEN 'pm25' THEN value < 0 OR value > 500
+         WHEN 'temperature' THEN value < -50 OR value > 50
+         WHEN 'humidity' THEN value < 0 OR value > 100
+         WHEN 'wind_direction' THEN value < 0 OR value > 360
+         WHEN 'power_factor' THEN value < 0 OR value > 1
+         ELSE value < 0 END AS anomaly_flag
+FROM d WHERE rn = 1
+"""

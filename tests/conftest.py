@@ -15,6 +15,10 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def folder(name: str) -> str:
+    return os.path.join(data_root(), name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="citysense-test-")
@@ -23,34 +27,22 @@ def spark():
     s.stop()
 
 
-@pytest.fixture(scope="session")
-def sf_dir():
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_dir():
-    return os.path.join(data_root(), "odd")
-
-
-def duck_for(folder: str):
+def duck_for(path: str, ordered: bool = False):
+    """DuckDB views over the tables of a folder; ``ordered`` adds each row's position
+    in its file as ``file_row_number``."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    opt = ", file_row_number = true" if ordered else ""
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet'{opt})")
     return con
 
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
-    return duck_for(sf_dir)
+_CONS = {}
 
 
-@pytest.fixture(scope="session")
-def duck_odd(odd_dir):
-    return duck_for(odd_dir)
+def duck(name: str, ordered: bool = False):
+    key = (name, ordered)
+    if key not in _CONS:
+        _CONS[key] = duck_for(folder(name), ordered)
+    return _CONS[key]
