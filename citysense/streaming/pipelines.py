@@ -2,7 +2,7 @@
 
 * ``start_quarantine``: malformed messages with their partition and offset.
 * ``start_clean_log``: well-formed messages with redeliveries (same key and payload)
-  dropped within an event-time watermark; an exactly-once file sink.
+  and messages behind the event-time watermark dropped; an exactly-once file sink.
 * ``start_readings_upsert``: the clean log upserted per micro-batch into the long
   readings table, the highest sequence number (then offset) winning.
 * ``start_window_partials``: sliding-window statistics per sensor type, metric and
@@ -55,11 +55,13 @@ def start_quarantine(stream: DataFrame, quarantine_dir: str, checkpoint: str,
 
 
 def clean_messages(stream: DataFrame, late_delay: str = "1 hour") -> DataFrame:
-    """Well-formed messages; a redelivery (same key and payload text) is dropped while
-    its first copy is within the watermark; messages behind the watermark are dropped."""
+    """Well-formed messages; a redelivery (same key and payload text, hence the same
+    event time) is dropped; messages behind the event-time watermark are dropped.
+    Keeping the event time in the deduplication key lets the watermark both drop
+    late messages and evict old keys from state."""
     good = decode(stream).filter(F.col("well_formed"))
     return (good.withWatermark("event_time", late_delay)
-            .dropDuplicatesWithinWatermark(["msg_key", "value"])
+            .dropDuplicates(["msg_key", "value", "event_time"])
             .select("msg_partition", "msg_offset", "msg_key", "broker_time", "sensor_id", "sensor_type", "metric",
                     "unit", "seq", "event_time", "timestamp", "reading"))
 
@@ -71,9 +73,12 @@ def start_clean_log(stream: DataFrame, clean_dir: str, checkpoint: str, late_del
     return _trigger(w, available_now).start()
 
 
-def read_clean_stream(spark: SparkSession, clean_dir: str, files_per_trigger: int = 4) -> DataFrame:
+def read_clean_stream(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """The clean log as a stream. The file sink's commit log hands over whole sink
+    batches per trigger (no file limit), so a downstream watermark never runs ahead of
+    events that arrived together."""
     schema = spark.read.parquet(clean_dir).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(clean_dir)
+    return spark.readStream.schema(schema).parquet(clean_dir)
 
 
 def start_readings_upsert(clean: DataFrame, table_dir: str, checkpoint: str,
