@@ -35,3 +35,22 @@ def cell_of(col, size_deg: float) -> Column:
 def degrees_for_km(km: float) -> float:
     """Latitude degrees spanned by ``km`` (a lower bound for any direction at the equator)."""
     return km / (2 * math.pi * EARTH_RADIUS_KM / 360.0)
+
+
+# Degrees, minutes and seconds with a hemisphere letter, e.g. 51°12'30.5"N.
+DMS_PATTERN = r"^\s*(\d{1,3})[°d\s]\s*(\d{1,2})['m\s]\s*(\d{1,2}(?:\.\d+)?)[\"s]?\s*([NSEWnsew])\s*$"
+
+
+def to_decimal_degrees(col, max_abs: float) -> Column:
+    """Coordinates in decimal degrees from decimal text or degrees-minutes-seconds text;
+    values outside [-max_abs, max_abs] or unparseable text give null."""
+    c = _c(col).cast("string")
+    plain = F.trim(c).try_cast("double")
+    d = F.regexp_extract(c, DMS_PATTERN, 1).try_cast("double")
+    m = F.regexp_extract(c, DMS_PATTERN, 2).try_cast("double")
+    s = F.regexp_extract(c, DMS_PATTERN, 3).try_cast("double")
+    hemi = F.upper(F.regexp_extract(c, DMS_PATTERN, 4))
+    dms = (d + m / 60.0 + s / 3600.0) * F.when(hemi.isin("S", "W"), -1.0).otherwise(1.0)
+    dms = F.when((m < 60) & (s < 60), dms)
+    value = F.coalesce(plain, F.when(hemi != "", dms))
+    return F.when(F.abs(value) <= max_abs, value)

@@ -185,6 +185,14 @@ def standardize_units(df: DataFrame, measure_col: str, value_col: str,
     return df.withColumn(value_col, value).withColumn("unit", unit)
 
 
+def standardize_coordinates(df: DataFrame, lat_col: str = "location_lat",
+                            lon_col: str = "location_lon") -> DataFrame:
+    """Positions to decimal degrees (plain numbers or degrees-minutes-seconds text);
+    out-of-range values become null."""
+    from citysense.functions.geo import to_decimal_degrees
+    return df.withColumns({lat_col: to_decimal_degrees(lat_col, 90.0), lon_col: to_decimal_degrees(lon_col, 180.0)})
+
+
 def standardize_names(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     present = {k: v for k, v in mapping.items() if k in df.columns}
     return df.withColumnsRenamed(present) if present else df
