@@ -389,3 +389,49 @@ SELECT grouping, sensor_id, hour, measure, rows, missing, missing::DOUBLE / rows
   UNION ALL SELECT grouping, sensor_id, hour, 'congestion_level', rows, m3 FROM g)
 """
 
+
+
+ZONED_TRAFFIC_FLAGS_SQL = """
+SELECT t.sensor_id, t.timestamp, t.location_lat, t.location_lon, t.vehicle_count, t.avg_speed, t.congestion_level,
+       t.road_type, CAST(year(t.timestamp) AS INTEGER) AS year, CAST(month(t.timestamp) AS INTEGER) AS month,
+       CAST(day(t.timestamp) AS INTEGER) AS day, CAST(hour(t.timestamp) AS INTEGER) AS hour,
+       CAST(dayofweek(t.timestamp) + 1 AS INTEGER) AS day_of_week, COALESCE(dayofweek(t.timestamp) IN (0, 6), false) AS is_weekend,
+       z.zone_id, z.zone_name, z.zone_type, t.sensor_id IS NULL AS has_missing_values,
+       COALESCE(t.avg_speed BETWEEN 0 AND 100, false) AS valid_speed, COALESCE(t.vehicle_count >= 0, false) AS valid_vehicle_count
+FROM traffic_feed t LEFT JOIN city_zones z
+  ON t.location_lat BETWEEN z.lat_min AND z.lat_max AND t.location_lon BETWEEN z.lon_min AND z.lon_max
+"""
+
+
+def _numeric_summary_sql() -> str:
+    feeds = {"traffic_feed": ["location_lat", "location_lon", "vehicle_count", "avg_speed"],
+             "air_feed": ["location_lat", "location_lon", "pm25", "pm10", "no2", "co", "temperature", "humidity"],
+             "weather_feed": ["location_lat", "location_lon", "temperature", "humidity", "wind_speed", "wind_direction",
+                              "precipitation", "pressure"],
+             "energy_feed": ["location_lat", "location_lon", "power_consumption", "current", "power_factor"]}
+    parts = [f"SELECT '{t}' AS feed, '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, "
+             f"stddev_samp({c}) AS stddev, min({c})::DOUBLE AS min_value, max({c})::DOUBLE AS max_value FROM {t}"
+             for t, cols in feeds.items() for c in cols]
+    return " UNION ALL ".join(parts)
+
+
+NUMERIC_COLUMN_SUMMARY_SQL = _numeric_summary_sql()
+
+
+def _histogram_sql() -> str:
+    parts = [f"SELECT '{t}' AS feed, '{c}' AS column_name, {c}::DOUBLE AS value FROM {t} WHERE {c} IS NOT NULL"
+             for t, cols in HISTOGRAM_COLUMNS.items() for c in cols]
+    return f"""
+WITH v AS ({" UNION ALL ".join(parts)}),
+s AS (SELECT feed, column_name, min(value) AS lo, max(value) AS hi, quantile_cont(value, 0.25) AS q1,
+             quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3 FROM v GROUP BY 1, 2),
+b AS (SELECT v.feed, v.column_name, CASE WHEN s.hi = s.lo THEN 1
+             ELSE least(CAST(floor((v.value - s.lo) / ((s.hi - s.lo) / 10)) AS INTEGER) + 1, 10) END AS bucket
+      FROM v JOIN s USING (feed, column_name))
+SELECT b.feed, b.column_name, s.q1, s.median, s.q3, b.bucket, s.lo + (b.bucket - 1) * (s.hi - s.lo) / 10 AS bucket_low,
+       CASE WHEN s.hi = s.lo THEN s.hi ELSE s.lo + b.bucket * (s.hi - s.lo) / 10 END AS bucket_high, count(*) AS n
+FROM b JOIN s USING (feed, column_name) GROUP BY b.feed, b.column_name, s.q1, s.median, s.q3, b.bucket, s.lo, s.hi
+"""
+
+
+NUMERIC_HISTOGRAMS_SQL = _histogram_sql()

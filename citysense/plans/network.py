@@ -365,3 +365,23 @@ def asof_weather_join(spark: SparkSession, data_dir: str, tolerance_hours: float
     the tolerance (weather columns null when there is none)."""
     return asof_weather_frame(spark, data_dir, tolerance_hours).select(
         "sensor_id", "timestamp", "station_id", "weather_ts", "temperature", "precipitation")
+
+
+MISSINGNESS_CORRELATION_SQL = f"""
+WITH pc AS (SELECT sensor_id, location_lat, location_lon, count(*) AS k FROM traffic_feed
+            WHERE sensor_id IS NOT NULL AND location_lat IS NOT NULL AND location_lon IS NOT NULL GROUP BY 1, 2, 3),
+pos AS (SELECT sensor_id, arg_min(location_lat, (-k, location_lat, location_lon)) AS location_lat,
+               arg_min(location_lon, (-k, location_lat, location_lon)) AS location_lon FROM pc GROUP BY 1),
+pairs AS (SELECT a.sensor_id AS sensor_a, b.sensor_id AS sensor_b, {HAVERSINE_SQL} AS distance_km
+          FROM pos a JOIN pos b ON a.sensor_id < b.sensor_id WHERE {HAVERSINE_SQL} <= 2.0),
+hrs AS (SELECT unnest(generate_series(TIMESTAMP '2025-03-01', TIMESTAMP '2025-03-30 23:00:00', INTERVAL 1 HOUR)) AS h),
+obs AS (SELECT DISTINCT sensor_id, date_trunc('hour', timestamp) AS h FROM traffic_feed
+        WHERE sensor_id IS NOT NULL AND avg_speed IS NOT NULL AND timestamp >= TIMESTAMP '2025-03-01' AND timestamp < TIMESTAMP '2025-03-31'),
+f AS (SELECT p.sensor_id, hrs.h, CASE WHEN o.sensor_id IS NULL THEN 1.0 ELSE 0.0 END AS m
+      FROM pos p CROSS JOIN hrs LEFT JOIN obs o ON o.sensor_id = p.sensor_id AND o.h = hrs.h),
+c AS (SELECT pr.sensor_a, pr.sensor_b, any_value(pr.distance_km) AS distance_km, stddev_pop(fa.m) AS sa, stddev_pop(fb.m) AS sb,
+             covar_pop(fa.m, fb.m) AS cv
+      FROM pairs pr JOIN f fa ON fa.sensor_id = pr.sensor_a JOIN f fb ON fb.sensor_id = pr.sensor_b AND fb.h = fa.h
+      GROUP BY 1, 2)
+SELECT sensor_a, sensor_b, distance_km, CASE WHEN sa > 0 AND sb > 0 THEN cv / (sa * sb) END AS phi FROM c
+"""

@@ -15,8 +15,11 @@ from citysense.sources.tables import Tables
 
 
 def alert_readings(t: Tables) -> DataFrame:
-    """One reading per device, metric and time (last in table order), non-null values."""
+    """One reading per device, metric and time (last in table order), non-null values,
+    for the metrics that some rule watches (others are dropped before the shuffle)."""
     long = long_readings(t, with_order=True).withColumnRenamed("measurement_type", "metric")
+    watched = F.broadcast(t.alert_rules().select("sensor_type", "metric").distinct())
+    long = long.join(watched, ["sensor_type", "metric"], "left_semi")
     return dedupe_last(long.select("device_id", "sensor_type", "metric", "timestamp", "value", "_order"),
                        ["device_id", "metric", "timestamp"], F.col("_order"))
 

@@ -666,3 +666,53 @@ SELECT device_id AS sensor_id, sensor_type, timestamp, measurement_type, dv AS v
          ELSE value < 0 END AS anomaly_flag
 FROM d WHERE rn = 1
 """
+
+
+QUALITY_GATE_REJECTS_SQL = """
+SELECT t.sensor_id, t.timestamp, t.vehicle_count, t.avg_speed, t.congestion_level, t.road_type,
+       list_filter([
+         CASE WHEN t.sensor_id IS NULL THEN 'null_sensor_id' END,
+         CASE WHEN t.timestamp IS NULL THEN 'null_timestamp' END,
+         CASE WHEN t.timestamp < TIMESTAMP '2000-01-01' OR t.timestamp >= TIMESTAMP '2100-01-01' THEN 'timestamp_out_of_range' END,
+         CASE WHEN t.sensor_id IS NOT NULL AND t.sensor_id NOT IN (SELECT sensor_id FROM sensor_registry) THEN 'unknown_sensor' END,
+         CASE WHEN t.avg_speed IS NOT NULL AND NOT (t.avg_speed BETWEEN 0 AND 100) THEN 'bad_speed' END,
+         CASE WHEN t.vehicle_count < 0 THEN 'bad_count' END,
+         CASE WHEN t.congestion_level IS NOT NULL AND t.congestion_level NOT IN ('low', 'medium', 'high') THEN 'bad_congestion' END
+       ], lambda x: x IS NOT NULL) AS failed_rules
+FROM traffic_feed t
+"""
+QUALITY_GATE_REJECTS_SQL = f"SELECT *, len(failed_rules) = 0 AS accepted FROM ({QUALITY_GATE_REJECTS_SQL})"
+
+
+def _quality_monitoring_sql() -> str:
+    ranges = {"avg_speed": (0, 100), "vehicle_count": (0, None), "pm25": (0, 500), "temperature": (-50, 50),
+              "humidity": (0, 100), "wind_direction": (0, 360), "power_factor": (0, 1)}
+    specs = {"traffic": ("traffic_feed", "timestamp", {"vehicle_count": "vehicle_count", "avg_speed": "avg_speed"}),
+             "air_quality": ("air_feed", AIR_TS_SQL, {m: m for m in MEASURES["air_quality"]}),
+             "weather": ("weather_feed", "timestamp", {m: m for m in MEASURES["weather"]}),
+             "energy": ("energy_feed", "timestamp", {"power_consumption": "power_consumption",
+                                                    "voltage": "TRY_CAST(trim(voltage) AS DOUBLE)",
+                                                    "current": "current", "power_factor": "power_factor"})}
+    parts = []
+    for label, (table, ts, cols) in specs.items():
+        miss = " + ".join(f"CASE WHEN {e} IS NULL THEN 1 ELSE 0 END" for e in cols.values())
+        outs = []
+        for m, e in cols.items():
+            lo, hi = ranges.get(m, (0, None))
+            cond = f"{e} < {lo}" + (f" OR {e} > {hi}" if hi is not None else "")
+            outs.append(f"CASE WHEN {e} IS NOT NULL AND ({cond}) THEN 1 ELSE 0 END")
+        parts.append(f"SELECT '{label}' AS feed, CAST({ts} AS DATE) AS date_day, {len(cols)} AS k, {miss} AS mv, "
+                     f"{' + '.join(outs)} AS ov FROM {table} WHERE {ts} IS NOT NULL")
+    return f"""
+WITH r AS ({" UNION ALL ".join(parts)}),
+g AS (SELECT feed, date_day, count(*) AS rows, sum(k) AS total_values, sum(mv) AS missing_values, sum(ov) AS outlier_count
+      FROM r GROUP BY 1, 2)
+SELECT feed, date_day, rows, CAST(total_values AS BIGINT) AS total_values, CAST(missing_values AS BIGINT) AS missing_values,
+       CAST(outlier_count AS BIGINT) AS outlier_count,
+       CAST(CASE WHEN total_values = 0 THEN 0 ELSE round(greatest(0, 1 - 0.5 * missing_values::DECIMAL(38,12) / total_values
+            - 0.3 * outlier_count::DECIMAL(38,12) / total_values), 2) END AS DECIMAL(3,2)) AS quality_score
+FROM g
+"""
+
+
+QUALITY_MONITORING_SQL = _quality_monitoring_sql()
