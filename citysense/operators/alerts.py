@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citysense.operators.joins import bounded_broadcast
-from citysense.operators.sequence import runs, time_block, with_previous
+from citysense.operators.sequence import member_runs, time_block, with_previous
 from citysense.functions.timeparts import epoch_seconds
 
 
@@ -28,12 +28,12 @@ def alert_episodes(readings: DataFrame, rules: DataFrame, block_seconds: int = 6
     j = readings.join(r, ["sensor_type", "metric"])
     dist = breach_distance(F.col("value"), F.col("lower_limit"), F.col("upper_limit"))
     j = j.withColumn("_dist", dist).withColumn("_breach", F.coalesce(F.col("_dist") > 0, F.lit(False)))
-    ep = runs(j, ["rule_id", "device_id"], [F.col("timestamp"), F.col("_order")],
-              time_block("timestamp", block_seconds), "value", "timestamp", member=F.col("_breach"),
-              extra_aggs=[F.max_by("value", F.struct("_dist", "timestamp")).alias("peak"),
-                          F.first("severity").alias("severity")])
-    return ep.select("rule_id", "device_id", "severity", F.col("run_start").alias("start_ts"),
-                     F.col("run_end").alias("end_ts"), F.col("run_length").alias("n_readings"), "peak")
+    ep = member_runs(j, ["rule_id", "device_id"], [F.col("timestamp"), F.col("_order")],
+                     time_block("timestamp", block_seconds), F.col("_breach"),
+                     [F.first("severity").alias("severity"), F.min("timestamp").alias("start_ts"),
+                      F.max("timestamp").alias("end_ts"), F.count(F.lit(1)).alias("n_readings"),
+                      F.max_by("value", F.struct("_dist", "timestamp")).alias("peak")])
+    return ep.select("rule_id", "device_id", "severity", "start_ts", "end_ts", "n_readings", "peak")
 
 
 def episode_context(episodes: DataFrame, readings: DataFrame, span_hours: int = 6) -> DataFrame:

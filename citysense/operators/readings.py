@@ -30,15 +30,21 @@ def conformed_feed(t: Tables, table: str, with_order: bool = True, keep: Sequenc
 
 
 def long_readings(t: Tables, tables: Sequence[str] = tuple(FEED_LABEL), with_order: bool = True,
-                  keep: Sequence[str] = (), drop_null_values: bool = True) -> DataFrame:
+                  keep: Sequence[str] = (), drop_null_values: bool = True,
+                  measures: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """Unpivot every feed's measures into (device_id, sensor_type, timestamp,
-    measurement_type, value); rows with a null device or unparseable time are left out."""
+    measurement_type, value); rows with a null device or unparseable time are left out.
+    ``measures`` (feed label -> measure names) limits the unpivot to those measures."""
     parts = []
     for table in tables:
         label = FEED_LABEL[table]
+        cols = list(MEASURES[label]) if measures is None else [m for m in MEASURES[label]
+                                                                if m in measures.get(label, ())]
+        if not cols:
+            continue
         df = conformed_feed(t, table, with_order, keep)
         ids = ["device_id", "sensor_type", "timestamp", *keep] + (["_order"] if with_order else [])
-        long = df.unpivot(ids, list(MEASURES[label]), "measurement_type", "value")
+        long = df.unpivot(ids, cols, "measurement_type", "value")
         parts.append(long)
     out = parts[0]
     for p in parts[1:]:

@@ -91,23 +91,70 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Col
          extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Maximal runs of consecutive rows with equal non-null ``value_col`` (or, when
     ``member`` is given, consecutive rows where ``member`` is true). Returns one row
-    per run: keys, value, run_start, run_end, run_length and the run's rows'
-    value extremes."""
+    per run: keys, value, run_start, run_end, run_length, max_value, min_value and
+    ``extra_aggs``.
+
+    One sort per (device, block) numbers the runs inside the block; a summary with
+    one row per block (its first and last row and its internal run starts) decides
+    whether a block's first row continues the previous block's last run and how many
+    runs came before, and one join hands that back to the rows."""
     keys = list(keys)
     v = F.col(value_col)
-    if member is None:
-        d = df.withColumn("_m", v.isNotNull())
-        prev = with_previous(d, keys, order, block, [value_col, "_m"], prefix="_p_")
-        start = F.col("_m") & ~(F.coalesce(F.col("_p__m"), F.lit(False)) & (F.col(f"_p_{value_col}") == v))
-    else:
-        d = df.withColumn("_m", F.coalesce(member, F.lit(False)))
-        prev = with_previous(d, keys, order, block, ["_m"], prefix="_p_")
-        start = F.col("_m") & ~F.coalesce(F.col("_p__m"), F.lit(False))
-    numbered = running_count(prev.withColumn("_start", start), keys, order, block,
-                             F.col("_start"), "_run")
-    return (numbered.filter(F.col("_m"))
+    m = F.coalesce(member, F.lit(False)) if member is not None else v.isNotNull()
+    by_value = member is None
+
+    def same_run(a: Column, b: Column) -> Column:
+        both = a["m"] & b["m"]
+        return both & (a["v"] == b["v"]) if by_value else both
+
+    d = df.withColumn("_blk", block).withColumn("_st", F.struct(m.alias("m"), v.alias("v")))
+    w = Window.partitionBy(*keys, "_blk").orderBy(*_ordered(order, False))
+    prev = F.lag("_st").over(w)
+    d = d.withColumn("_first", F.row_number().over(w) == 1).withColumn(
+        "_inner_start", F.col("_st.m") & ~F.coalesce(same_run(prev, F.col("_st")), F.lit(False)))
+    d = d.withColumn("_inner_start", F.when(F.col("_first"), F.lit(False)).otherwise(F.col("_inner_start")))
+    d = d.withColumn("_cum", F.sum(F.col("_inner_start").cast("long")).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    ordk = F.struct(*order)
+    summ = d.groupBy(*keys, "_blk").agg(
+        F.min_by("_st", ordk).alias("_bfirst"), F.max_by("_st", ordk).alias("_blast"),
+        F.sum(F.col("_inner_start").cast("long")).alias("_inner"))
+    wb = Window.partitionBy(*keys).orderBy("_blk")
+    summ = summ.withColumn("_prev_last", F.lag("_blast").over(wb))
+    first_start = F.col("_bfirst.m") & ~F.coalesce(same_run(F.col("_prev_last"), F.col("_bfirst")), F.lit(False))
+    summ = summ.withColumn("_fs", first_start.cast("long")).withColumn(
+        "_before", F.coalesce(F.sum(F.col("_fs") + F.col("_inner")).over(
+            wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    j = d.join(summ.select(*keys, "_blk", "_fs", "_before"), [*keys, "_blk"])
+    run_id = F.col("_before") + F.col("_fs") + F.col("_cum")
+    return (j.filter(F.col("_st.m")).withColumn("_run", run_id)
             .groupBy(*keys, "_run")
             .agg(F.first(v, ignorenulls=True).alias("value"),
                  F.min(ts_col).alias("run_start"), F.max(ts_col).alias("run_end"),
                  F.count(F.lit(1)).alias("run_length"),
                  F.max(v).alias("max_value"), F.min(v).alias("min_value"), *extra_aggs))
+
+
+def member_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
+                member: Column, aggs: Sequence[Column]) -> DataFrame:
+    """Maximal runs of consecutive rows where ``member`` is true, one output row per run
+    with ``aggs`` (plus keys and ``_run``), by gaps and islands.
+
+    A row's position among all rows of its device minus its position among member rows
+    is constant along a run and changes between runs. Both positions are one windowed
+    pass per (device, block) plus a carry from per-block counts, and only member rows
+    are joined to that (small) carry, so non-member rows never travel a second time."""
+    keys = list(keys)
+    d = df.withColumn("_blk", block).withColumn("_mem", F.coalesce(member, F.lit(False)))
+    w = (Window.partitionBy(*keys, "_blk").orderBy(*_ordered(order, False))
+         .rowsBetween(Window.unboundedPreceding, 0))
+    d = d.withColumn("_rn", F.count(F.lit(1)).over(w)).withColumn(
+        "_mn", F.sum(F.col("_mem").cast("long")).over(w))
+    summ = d.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"),
+                                        F.sum(F.col("_mem").cast("long")).alias("_m"))
+    wb = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summ.select(*keys, "_blk", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_cn"),
+                        F.coalesce(F.sum("_m").over(wb), F.lit(0)).alias("_cm"))
+    mem = d.filter(F.col("_mem")).join(carry, [*keys, "_blk"])
+    island = (F.col("_cn") + F.col("_rn")) - (F.col("_cm") + F.col("_mn"))
+    return mem.withColumn("_run", island).groupBy(*keys, "_run").agg(*aggs)

@@ -3,6 +3,7 @@ alignment on the zone-hour grid, cross-feed correlations and the as-of weather j
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,7 +118,9 @@ def spatial_clusters(spark: SparkSession, data_dir: str, min_r: float = 0.7) ->
     t = Tables(spark, data_dir)
     verts = (t.air().select("sensor_id").filter(F.col("sensor_id").isNotNull()).distinct()
              .join(t.registry().select("sensor_id"), "sensor_id", "left_semi"))
-    edges = air_pairs(spark, data_dir).filter(F.col("r") >= min_r)
+    edges = air_pairs(spark, data_dir).filter(F.col("r") >= min_r).select("sensor_a", "sensor_b")
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    verts = verts.persist(StorageLevel.MEMORY_AND_DISK)
     return cor.connected_components(verts, edges, "sensor_id")
 
 

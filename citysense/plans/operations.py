@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,17 +17,20 @@ from citysense.sources.tables import Tables
 
 def alert_readings(t: Tables) -> DataFrame:
     """One reading per device, metric and time (last in table order), non-null values,
-    for the metrics that some rule watches (others are dropped before the shuffle)."""
-    long = long_readings(t, with_order=True).withColumnRenamed("measurement_type", "metric")
-    watched = F.broadcast(t.alert_rules().select("sensor_type", "metric").distinct())
-    long = long.join(watched, ["sensor_type", "metric"], "left_semi")
+    for the metrics some rule watches; only those measures are unpivoted. The watched
+    (feed, metric) pairs come from the rule table, which is small by nature."""
+    watched: dict[str, list[str]] = {}
+    for r in t.alert_rules().select("sensor_type", "metric").distinct().collect():
+        watched.setdefault(r.sensor_type, []).append(r.metric)
+    long = long_readings(t, with_order=True, measures=watched).withColumnRenamed("measurement_type", "metric")
     return dedupe_last(long.select("device_id", "sensor_type", "metric", "timestamp", "value", "_order"),
                        ["device_id", "metric", "timestamp"], F.col("_order"))
 
 
-def episodes_with_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+def episodes_with_metric(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    ep = alerts.alert_episodes(alert_readings(t), t.alert_rules())
+    rd = readings if readings is not None else alert_readings(t)
+    ep = alerts.alert_episodes(rd, t.alert_rules())
     return ep.join(F.broadcast(t.alert_rules().select("rule_id", "metric")), "rule_id")
 
 
@@ -38,9 +42,12 @@ def threshold_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_context(spark: SparkSession, data_dir: str, span_hours: int = 6) -> DataFrame:
+    """Mean and count of the device's readings of the metric in the hours before each
+    episode and after it; the readings are built once and shared by both steps."""
     t = Tables(spark, data_dir)
-    ep = episodes_with_metric(spark, data_dir)
-    return alerts.episode_context(ep, alert_readings(t), span_hours)
+    rd = alert_readings(t).persist(StorageLevel.MEMORY_AND_DISK)
+    ep = episodes_with_metric(spark, data_dir, rd)
+    return alerts.episode_context(ep, rd, span_hours)
 
 
 def response_triggers(spark: SparkSession, data_dir: str) -> DataFrame:

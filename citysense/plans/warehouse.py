@@ -63,7 +63,6 @@ def fact_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     overflow = staged.filter(F.col("_dec").isNull()).select(
         F.col("device_id").alias("sensor_id"), "sensor_type", "timestamp",
         F.concat(F.lit("overflow:"), F.col("measurement_type")).alias("reason"))
-    raw = long_readings(t, drop_null_values=False, with_order=False).limit(0)
     bad = []
     for table in FEED_LABEL:
         f = conformed_feed(t, table, with_order=False)
@@ -73,7 +72,6 @@ def fact_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     quarantine = overflow
     for b in bad:
         quarantine = quarantine.unionByName(b)
-    del raw
     return facts.withColumn("date_day", F.to_date("timestamp")), quarantine
 
 

@@ -17,7 +17,7 @@ from citysense.operators import iforest
 from citysense.operators import ml
 from citysense.operators.quality import hash_sample
 from citysense.operators.seasonality import classical_decomposition
-from citysense.operators.sequence import carry_last, runs, time_block, with_previous
+from citysense.operators.sequence import carry_last, member_runs, runs, time_block, with_previous
 from citysense.operators.spatial import nearest, pairs_within
 from citysense.operators.upsert import read_table, upsert
 from citysense.operators.zones import map_to_zones
@@ -111,6 +111,17 @@ def test_runs_match_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_member_runs_match_runs(spark):
+    df = _series(spark, seed=9)
+    order = [F.col("ts"), F.col("pos")]
+    flag = F.col("v") >= 2.0
+    a = runs(df, ["key"], order, time_block("ts", 3600), "v", "ts", member=flag)
+    b = member_runs(df, ["key"], order, time_block("ts", 5400), flag,
+                    [F.min("ts").alias("run_start"), F.count(F.lit(1)).alias("run_length")])
+    assert sorted((r.key, r.run_start, r.run_length) for r in a.collect()) == \
+        sorted((r.key, r.run_start, r.run_length) for r in b.collect())
+
+
 def test_upsert_is_idempotent_and_latest_wins(spark, tmp_path):
     base = spark.createDataFrame([("a", 1, 1.0, 1), ("b", 1, 2.0, 1)], "k string, t int, v double, o int")
     path = str(tmp_path / "tbl")
