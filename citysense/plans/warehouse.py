@@ -140,12 +140,12 @@ HOURLY_COLS = ["zone_id", "sensor_type", "hour_timestamp", "metric_name", "avg_v
                "max_value", "count_readings"]
 
 
-def warehouse_hourly_aggregates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """hourly_aggregates per zone, sensor type, hour and metric, stored by day with the
-    recomputed days replaced."""
+def warehouse_hourly_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """hourly_aggregates per zone, sensor type, hour and metric, stored by day in a table
+    this job builds; recomputed days replace their partitions."""
     z = _with_zone(spark, data_dir, device_hour_partials(spark, data_dir))
     agg = _final_aggregates(z, ["zone_id", "sensor_type", "hour_timestamp", "metric_name"])
-    path = _dir(spark, output_dir, "hourly_aggregates")
+    path = scratch_path(spark, "hourly_aggregates")
     overwrite_partitions(agg.withColumn("date_day", F.to_date("hour_timestamp")), path, ["date_day"])
     return spark.read.parquet(path).select(*HOURLY_COLS)
 
@@ -170,12 +170,13 @@ DAILY_COLS = ["zone_id", "sensor_type", "date_day", "metric_name", "avg_value",
               "max_value", "count_readings"]
 
 
-def warehouse_daily_aggregates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """daily_aggregates from sums and counts (never an average of hourly averages)."""
+def warehouse_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """daily_aggregates from sums and counts (never an average of hourly averages), stored
+    by day in a table this job builds; recomputed days replace their partitions."""
     z = _with_zone(spark, data_dir, device_hour_partials(spark, data_dir))
     z = z.withColumn("date_day", F.to_date("hour_timestamp"))
     agg = _final_aggregates(z, ["zone_id", "sensor_type", "date_day", "metric_name"])
-    path = _dir(spark, output_dir, "daily_aggregates")
+    path = scratch_path(spark, "daily_aggregates")
     overwrite_partitions(agg.withColumn("_day", F.col("date_day")), path, ["_day"])
     return spark.read.parquet(path).select(*DAILY_COLS)
 
@@ -574,19 +575,14 @@ def quality_gate_rejects(spark: SparkSession, data_dir: str, output_dir: str | N
     return q.unionByName(a.select(*GATE_COLS))
 
 
-def retention_purge(spark: SparkSession, data_dir: str, as_of: str = "2025-03-31", keep_days: int = 14,
-                    table_dir: str | None = None) -> DataFrame:
-    """Apply the retention policy to the date-partitioned traffic table: whole expired
-    date partitions (and the partition of rows without a time) are deleted.
-
-    Without ``table_dir`` the traffic feed is first stored as such a table in the
-    shared scratch area."""
+def retention_purge(spark: SparkSession, data_dir: str, as_of: str = "2025-03-31", keep_days: int = 14) -> DataFrame:
+    """Store the traffic feed as a date-partitioned table in a fresh folder of the shared
+    scratch area, then apply the retention policy to it: whole expired date partitions
+    (and the partition of rows without a time) are deleted. Returns what remains."""
     keep_from = dt.date.fromisoformat(as_of) - dt.timedelta(days=keep_days)
-    path = table_dir
-    if path is None:
-        path = scratch_path(spark, "traffic_by_day")
-        tr = Tables(spark, data_dir).traffic()
-        write_partitioned(tr.withColumn("date_day", F.to_date("timestamp")), path, ["date_day"])
+    path = scratch_path(spark, "traffic_by_day")
+    tr = Tables(spark, data_dir).traffic()
+    write_partitioned(tr.withColumn("date_day", F.to_date("timestamp")), path, ["date_day"])
     removed = delete_expired_partitions(spark, path, "date_day", keep_from)
     log.info("retention removed %d partitions", len(removed))
     return spark.read.parquet(path).select(*TRAFFIC_COLS)
@@ -597,17 +593,14 @@ SELECT * FROM traffic_feed WHERE CAST(timestamp AS DATE) >= DATE '2025-03-31' -
 """
 
 
-def incremental_month_reload(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 3,
-                             table_dir: str | None = None) -> DataFrame:
-    """Reload one year-month of traffic into the month-partitioned table, rewriting only
-    that partition. Without ``table_dir`` the table is first built from the feed in the
-    shared scratch area. Returns the reloaded month as stored."""
+def incremental_month_reload(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 3) -> DataFrame:
+    """Build the month-partitioned traffic table in a fresh scratch folder, then reload
+    one year-month into it, rewriting only that partition. Returns the reloaded month
+    as stored."""
     tr = Tables(spark, data_dir).traffic().filter(F.col("timestamp").isNotNull()).withColumns(
         {"year": F.year("timestamp"), "month": F.month("timestamp")})
-    path = table_dir
-    if path is None:
-        path = scratch_path(spark, "traffic_by_month")
-        write_partitioned(tr, path, ["year", "month"])
+    path = scratch_path(spark, "traffic_by_month")
+    write_partitioned(tr, path, ["year", "month"])
     fresh = tr.filter((F.col("year") == year) & (F.col("month") == month))
     overwrite_partitions(fresh, path, ["year", "month"])
     stored = spark.read.parquet(path)

@@ -21,7 +21,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return r.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """CSV with a header that keeps surrounding spaces, so a round trip is exact."""
     (df.write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -3,6 +3,8 @@
 Plain Parquet folders have no transactions, so jobs that replace data either
 overwrite only the partitions they recompute (dynamic partition overwrite) or
 write a complete new version next to the old one and hand back its path.
+Writers default to refusing an existing path; the replacing and deleting helpers
+are meant for tables the calling job created itself.
 """
 
 from __future__ import annotations
@@ -13,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str, compression: str = "zstd", mode: str = "overwrite") -> str:
+def write_parquet(df: DataFrame, path: str, compression: str = "zstd", mode: str = "errorifexists") -> str:
     df.write.mode(mode).option("compression", compression).parquet(path)
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists",
                       max_records_per_file: int = 5_000_000, compression: str = "zstd") -> str:
     """Columnar files in a directory per partition value, e.g. year=2025/month=3.
 
@@ -33,7 +35,8 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
 
 def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str],
                          max_records_per_file: int = 5_000_000) -> str:
-    """Replace exactly the partitions present in ``df``; others stay untouched."""
+    """Replace exactly the partitions present in ``df``; others stay untouched. For
+    tables the calling job created."""
     spark = df.sparkSession
     old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -56,7 +59,7 @@ def compact_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
     n = target_files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (df.repartitionByRange(n, *[F.col(c) for c in cluster_by])
      .sortWithinPartitions(*cluster_by)
-     .write.mode("overwrite")
+     .write.mode("errorifexists")
      .option("maxRecordsPerFile", max_records_per_file)
      .parquet(path))
     return path
@@ -67,7 +70,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def delete_expired_partitions(spark: SparkSession, path: str, date_col: str, keep_from,
                               drop_undated: bool = True) -> list[str]:
-    """Remove whole date partitions older than ``keep_from`` from a date-partitioned table.
+    """Remove whole date partitions older than ``keep_from`` from a date-partitioned table
+    that the calling job created.
 
     Partition folders are enumerated through Hadoop's FileSystem API so this works on
     any shared store; only folders named ``<date_col>=<date>`` are touched. The
