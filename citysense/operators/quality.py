@@ -211,7 +211,7 @@ def hash_sample(df: DataFrame, key_cols: Sequence[Column], fraction: float) -> D
     The same key is always kept or dropped, whatever the partitioning."""
     text = F.concat_ws("|", *[F.coalesce(c, F.lit("")) for c in key_cols])
     bucket = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
-    return df.filter(bucket < F.lit(int(fraction * 2 ** 32)))
+    return df.filter(bucket.cast("double") < F.lit(float(fraction) * 2.0 ** 32))
 
 
 def project_filter(df: DataFrame, columns: Sequence[str], predicate: Column | None = None) -> DataFrame:

@@ -306,7 +306,7 @@ HASH_SAMPLE_READINGS_SQL = """
 SELECT sensor_id, timestamp, location_lat, location_lon, vehicle_count, avg_speed, congestion_level, road_type
 FROM traffic_feed
 WHERE ('0x' || substr(md5(COALESCE(sensor_id, '') || '|' || COALESCE(strftime(timestamp, '%Y-%m-%d %H:%M:%S'), '')), 1, 8))::UBIGINT
-      < CAST(0.05 * 4294967296 AS BIGINT)
+      < 0.05 * 4294967296.0
 """
 
 
@@ -435,3 +435,22 @@ FROM b JOIN s USING (feed, column_name) GROUP BY b.feed, b.column_name, s.q1, s.
 
 
 NUMERIC_HISTOGRAMS_SQL = _histogram_sql()
+
+
+def _feed_quality_sql() -> str:
+    names = {"traffic": "traffic_feed", "air_quality": "air_feed", "weather": "weather_feed",
+             "energy": "energy_feed", "zones": "city_zones"}
+    parts = []
+    for dataset, table in names.items():
+        cols = schemas.EXPECTED[dataset].fieldNames()
+        counts = ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS n{i}" for i, c in enumerate(cols))
+        stats = (f"(SELECT count(*) AS rows, {counts}, "
+                 f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS d FROM {table})")
+        for i, c in enumerate(cols):
+            parts.append(f"SELECT '{dataset}' AS dataset, '{c}' AS column_name, rows, CAST({len(cols)} AS INTEGER) "
+                         f"AS n_columns, n{i} AS null_count, CASE WHEN rows > 0 THEN 100.0 * n{i} / rows END AS null_pct, "
+                         f"rows - d AS duplicate_rows FROM {stats}")
+    return " UNION ALL ".join(parts)
+
+
+FEED_QUALITY_REPORT_SQL = _feed_quality_sql()
