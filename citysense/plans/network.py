@@ -7,7 +7,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citysense.functions.geo import haversine_km
 from citysense.functions.timeparts import hour_start, ts_literal
 from citysense.operators import correlation as cor
 from citysense.operators.sequence import carry_last, time_block

@@ -4,8 +4,6 @@ gaps, outages and reporting regularity.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

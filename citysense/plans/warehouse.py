@@ -11,11 +11,11 @@ import datetime as dt
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Observation
 
-from citysense.functions.numeric import quality_score, round_half_up, to_number
+from citysense.functions.numeric import quality_score, round_half_up
 from citysense.functions.timeparts import (
     epoch_seconds, hour_start, is_weekend, parse_timestamp, ts_literal, valid_time)
 from citysense.operators.joins import bounded_broadcast, referential_orphans
