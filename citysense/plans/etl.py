@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,9 +99,12 @@ def batch_etl_typed_facts(spark: SparkSession, data_dir: str, output_dir: str |
     typed fact tables (decimal measures, quality score, created_at) and upsert them by
     device and time (the last copy in table order wins). Returns one summary row per
     feed: input, accepted and rejected rows and rows in the table afterwards; the
-    same figures and the run time are appended to a run log."""
+    same figures and the run time are appended to a run log. Quarantine and summary go
+    to a folder per run, so a rerun into the same output folder adds a run and leaves
+    the typed tables unchanged."""
     started = time.time()
     base = output_dir or scratch_path(spark, "typed_facts")
+    run = f"run={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     t = Tables(spark, data_dir)
     known = bounded_broadcast(t.registry().select(F.col("sensor_id").alias("_known")).distinct())
     summaries = []
@@ -117,7 +121,7 @@ def batch_etl_typed_facts(spark: SparkSession, data_dir: str, output_dir: str |
         g = quality_gate(f, rules)
         write_parquet(g.filter(~F.col("accepted")).select(
             F.lit(label).alias("feed"), "device_id", "timestamp", "failed_rules", "_order"),
-            f"{base}/quarantine/{label}")
+            f"{base}/quarantine/{run}/{label}")
         ok = g.filter(F.col("accepted"))
         checks = []
         for m in MEASURES[label]:
@@ -149,8 +153,8 @@ def batch_etl_typed_facts(spark: SparkSession, data_dir: str, output_dir: str |
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
-    write_parquet(out, f"{base}/summary")
-    result = spark.read.parquet(f"{base}/summary")
+    write_parquet(out, f"{base}/summary/{run}")
+    result = spark.read.parquet(f"{base}/summary/{run}")
     log = result.withColumns({"run_at": F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)),
                               "seconds": F.lit(time.time() - started)})
     write_parquet(log, f"{base}/run_log", mode="append")
