@@ -454,3 +454,43 @@ def _feed_quality_sql() -> str:
 
 
 FEED_QUALITY_REPORT_SQL = _feed_quality_sql()
+
+
+def _schema_validation_sql() -> str:
+    tables = {"traffic": "traffic_feed", "air_quality": "air_feed", "weather": "weather_feed", "energy": "energy_feed"}
+    duck_type = {"string": "VARCHAR", "double": "DOUBLE", "int": "INTEGER", "bigint": "BIGINT"}
+    expected, bad = [], []
+    for dataset, table in tables.items():
+        for f in schemas.EXPECTED[dataset].fields:
+            name = f.name
+            etype = "timestamp" if f.dataType.simpleString().startswith("timestamp") else f.dataType.simpleString()
+            expected.append(f"('{dataset}', '{name}', '{etype}')")
+            text = f"CAST({name} AS VARCHAR)"
+            if etype == "timestamp":
+                conv = AIR_TS_SQL.replace("timestamp", text)
+            elif etype == "string":
+                conv = text
+            else:
+                conv = f"TRY_CAST(trim({text}) AS {duck_type[etype]})"
+            bad.append(f"SELECT '{dataset}' AS dataset, '{name}' AS column_name, "
+                       f"count(*) FILTER (WHERE {name} IS NOT NULL AND ({conv}) IS NULL) AS n FROM {table}")
+    cases = " ".join(f"WHEN '{t}' THEN '{d}'" for d, t in tables.items())
+    return f"""
+WITH e(dataset, column_name, expected_type) AS (VALUES {", ".join(expected)}),
+a AS (SELECT CASE table_name {cases} END AS dataset, column_name,
+             CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int'
+                  WHEN 'BIGINT' THEN 'bigint' WHEN 'TIMESTAMP' THEN 'timestamp' ELSE lower(data_type) END AS actual_type
+      FROM information_schema.columns WHERE table_name IN ({", ".join(f"'{t}'" for t in tables.values())})),
+b AS ({" UNION ALL ".join(bad)}),
+j AS (SELECT COALESCE(e.dataset, a.dataset) AS dataset, COALESCE(e.column_name, a.column_name) AS column_name,
+             e.expected_type, a.actual_type,
+             CASE WHEN e.expected_type IS NULL THEN 'extra' WHEN a.actual_type IS NULL THEN 'missing'
+                  WHEN e.expected_type = a.actual_type THEN 'ok' ELSE 'type_mismatch' END AS status
+      FROM e FULL JOIN a ON a.dataset = e.dataset AND a.column_name = e.column_name)
+SELECT j.dataset, j.column_name, j.expected_type, j.actual_type, j.status,
+       CASE j.status WHEN 'type_mismatch' THEN b.n WHEN 'missing' THEN NULL ELSE 0 END AS bad_values
+FROM j LEFT JOIN b ON b.dataset = j.dataset AND b.column_name = j.column_name
+"""
+
+
+SCHEMA_VALIDATION_REPORT_SQL = _schema_validation_sql()
