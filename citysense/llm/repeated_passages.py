@@ -3,8 +3,8 @@
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts in a document with a
 smaller id. No single suffix array could hold a large corpus, so the strings are first dealt
 out: every string of ``LENGTH`` bytes has an anchor, the run of ``GRAM`` bytes inside it with
-the smallest hash, and equal strings have equal anchors. Neighbouring strings mostly share
-their anchor and travel together as one segment. Anchors that only one document has are
+the smallest hash, and equal strings have equal anchors. Neighbouring strings mostly share their
+anchor and travel together as one segment. Anchors that only one document has are
 dropped at once.
 
 Each bin of segments then gets a Burrows-Wheeler transform. Extending all intervals of
@@ -16,6 +16,8 @@ that are still together then start with the same string.
 from __future__ import annotations
 
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -23,13 +25,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citysense.llm.textops import chunks, mix, utf8
+from citysense.llm.textops import chunks, mix
+from citysense.session import scratch_path
 from citysense.sources.tables import load
 
 LENGTH = 50
 GRAM = 16
 # Bytes of text for each bin; its segments take a fraction of that, or a few times as much at worst.
 BIN_BYTES = 8 << 20
+_ODD = np.uint64(0xA0761D6478BD642F)
+_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 _PLACE_BITS = np.uint64(28)
 _PLACE = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
 
@@ -40,9 +45,9 @@ def _words_at(data: np.ndarray, n: int, at: int) -> np.ndarray:
 
 
 def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring strings with the same anchor: the text's row, the hash of the anchor,
-    and the first and last string start, counted from the beginning of the text."""
-    empty = (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    """Runs of neighbouring strings with the same anchor: the text's row, the hashes of the anchor
+    and of the whole segment, and where in the text it starts and ends."""
+    empty = (np.zeros(0, np.int64), *[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 2)
     n = len(data) - LENGTH + 1
     if n <= 0:
         return empty
@@ -64,8 +69,19 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     least, owner = least[starts], owner[starts]
     begins = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])]))
     ends = np.append(begins[1:], len(starts)) - 1
-    row = owner[begins]
-    return row, mix(code[(least[begins] & _PLACE).astype(np.int64)]), starts[begins] - offsets[row], starts[ends] - offsets[row]
+    row, first, end = owner[begins], starts[begins], starts[ends] + LENGTH
+    # Rolling hash: sums of codes times powers, moved to a common power.
+    sums = np.append(np.uint64(0), np.cumsum(code * np.cumprod(np.full(grams, _ODD))))
+    moved = np.cumprod(np.full(grams, _INVERSE))
+    whole = mix((sums[end - GRAM + 1] - sums[first]) * moved[first] + (end - first).astype(np.uint64))
+    anchor = mix(code[(least[begins] & _PLACE).astype(np.int64)])
+    # 48 bits tell segments with equal anchors apart; the zeros below them compress well.
+    return row, anchor, whole & ~np.uint64(0xFFFF), first - offsets[row], end - offsets[row]
+
+
+def _names(anchor: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """One number for each segment, to find it again within its document."""
+    return (anchor ^ (whole >> np.uint64(7))).view(np.int64)
 
 
 def _transform(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,84 +148,81 @@ def covered(texts: list[bytes], first_doc: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"segment": owner[at[runs]], "start": place[at[runs]], "end": place[last] + LENGTH})
 
 
-_MEMBERS = "array<struct<row:long,doc:long,first:int>>"
-
-
-def _anchors(batches):
-    """Every distinct anchor of each text."""
+def _post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Document, segment and anchor of every segment."""
     for batch in batches:
-        rows = batch.column(0).to_numpy()
+        docs = batch.column(0).to_numpy()
         for at, data, offsets in chunks(batch.column(1)):
-            row, anchor, _, _ = segments(data, offsets)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(rows[at + row])], ["anchor", "row"])
+            row, anchor, whole, _, _ = segments(data, offsets)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs[at + row]), pa.array(whole.view(np.int64)), pa.array(anchor.view(np.int64))], ["doc", "whole", "anchor"])
+
+
+def _rows_with(lists: pa.Array, rows: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Which of the names stand in the list of their row."""
+    ends = lists.value_lengths().fill_null(0).to_numpy().cumsum()
+    listed, out = lists.flatten().to_numpy(), np.zeros(len(names), bool)
+    begins = np.searchsorted(rows, np.arange(len(lists) + 1))
+    for r in np.flatnonzero(np.diff(begins)):
+        out[begins[r]:begins[r + 1]] = np.isin(names[begins[r]:begins[r + 1]], listed[ends[r - 1] if r else 0:ends[r]])
+    return out
 
 
-def _cut(batches):
-    """The segments of shared anchors, equal ones of a batch once with all their places."""
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of the segments to compare, each once per document."""
     for batch in batches:
-        rows, docs = batch.column("row").to_numpy(), batch.column("doc").to_numpy()
-        wanted, ends = batch.column("anchors").flatten().to_numpy(), batch.column("anchors").value_lengths().to_numpy().cumsum()
-        found = []
+        docs, wanted = batch.column("doc").to_numpy(), batch.column("compared")
         for at, data, offsets in chunks(batch.column("text")):
-            row, anchor, first, last = segments(data, offsets)
-            raw, anchor = data.tobytes(), anchor.view(np.int64)
-            for r in range(len(offsets) - 1):
-                lo, hi = np.searchsorted(row, [r, r + 1])
-                own = wanted[ends[at + r - 1] if at + r else 0:ends[at + r]]
-                for i in lo + np.flatnonzero(np.isin(anchor[lo:hi], own)):
-                    found.append((anchor[i], raw[offsets[r] + first[i]:offsets[r] + last[i] + LENGTH], at + r, first[i]))
-        if not found:
-            continue
-        anchor, text, at, first = zip(*found)
-        coded = pa.array(text, pa.binary()).dictionary_encode()
-        code = coded.indices.to_numpy()
-        order = np.argsort(code, kind="stable")
-        n = np.bincount(code)
-        at = np.array(at)[order]
-        members = pa.StructArray.from_arrays([pa.array(rows[at]), pa.array(docs[at]), pa.array(np.array(first)[order].astype(np.int32))],
-                                             names=["row", "doc", "first"])
-        heads = np.cumsum(n) - n
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array(anchor)[order[heads]]), coded.dictionary,
-             pa.ListArray.from_arrays(pa.array(np.append(heads, len(order)), pa.int32()), members)], ["anchor", "text", "members"])
+            row, anchor, whole, first, end = segments(data, offsets)
+            name, n = _names(anchor, whole), len(offsets) - 1
+            found = np.flatnonzero(_rows_with(wanted.slice(at, n), row, name))
+            found = found[np.unique(np.stack([row[found], name[found]]), axis=1, return_index=True)[1]]
+            raw, begin, end = data.tobytes(), (offsets[row] + first)[found], (offsets[row] + end)[found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs[at + row[found]]), pa.array(name[found]), pa.array(anchor[found].view(np.int64)),
+                 pa.array([raw[a:b] for a, b in zip(begin, end)], pa.binary())], ["doc", "name", "anchor", "text"])
 
 
 def _search(table: pa.Table) -> pa.Table:
-    """What to remove because of the segments in one bin: row, start and end."""
-    coded = table["text"].combine_chunks().dictionary_encode()
-    members = table["members"].combine_chunks()
-    held = members.flatten()
-    all_of = pd.DataFrame({"segment": np.repeat(coded.indices.to_numpy(), members.value_lengths().to_numpy()),
-                           **{c: held.field(c).to_numpy() for c in ("row", "doc", "first")}})
-    texts = coded.dictionary.to_pylist()
-    least = all_of.groupby("segment")["doc"].min().to_numpy()
-    size = np.array([len(t) for t in texts])
-    later = all_of["doc"].to_numpy() > least[all_of["segment"]]
-    whole = all_of[later]
-    part = all_of[~later].merge(covered(texts, least), on="segment")
-    return pa.table({"row": np.concatenate([whole["row"], part["row"]]),
-                     "start": np.concatenate([whole["first"], part["first"] + part["start"]]).astype(np.int32),
-                     "end": np.concatenate([whole["first"] + size[whole["segment"]], part["first"] + part["end"]]).astype(np.int32)})
+    """The stretches covered by smaller documents, in the segments of one bin."""
+    found = covered(table["text"].to_pylist(), table["doc"].to_numpy())
+    own = found["segment"].to_numpy()
+    return pa.table({"doc": table["doc"].to_numpy()[own], "name": table["name"].to_numpy()[own],
+                     "start": found["start"].to_numpy(np.int32), "end": found["end"].to_numpy(np.int32)})
 
 
 _KEPT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_spans", T.LongType())])
 
 
 @F.arrow_udf(_KEPT)
-def without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    """Column of each text's bytes without the ranges, and the number of runs removed."""
-    data, offsets = utf8(texts)
+def without(texts: pa.Array, gone: pa.Array, partly: pa.Array) -> pa.Array:
+    """Column of each text's bytes without the segments named in ``gone`` and the stretches of
+    segments in ``partly``, and the number of runs removed."""
     kept, spans = [], []
-    for i, own in enumerate(ranges.to_pylist()):
-        raw, parts, end, n = data[offsets[i]:offsets[i + 1]].tobytes(), [], 0, 0
-        for r in sorted(own or [], key=lambda r: r["start"]):
-            if r["start"] > end or not n:
-                parts.append(raw[end:r["start"]])
-                n += 1
-            end = max(end, r["end"])
-        kept.append(b"".join([*parts, raw[end:]]))
-        spans.append(n)
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(spans, pa.int64())], names=["kept", "n_spans"])
+    for at, data, offsets in chunks(texts):
+        n, removed = len(offsets) - 1, np.zeros(len(data) + 1, np.int32)
+        row, anchor, whole, first, end = segments(data, offsets)
+        name, begin = _names(anchor, whole), offsets[row] + first
+        all_of = _rows_with(gone.slice(at, n), row, name)
+        np.add.at(removed, begin[all_of], 1)
+        np.add.at(removed, (offsets[row] + end)[all_of], -1)
+        some = partly.slice(at, n)
+        inside = some.flatten()
+        if len(inside):
+            stretches = pd.DataFrame({"row": np.repeat(np.arange(n), some.value_lengths().fill_null(0).to_numpy()),
+                                      **{c: inside.field(c).to_numpy() for c in ("name", "start", "end")}})
+            here = pd.DataFrame({"row": row, "name": name, "begin": begin}).merge(stretches, on=["row", "name"])
+            np.add.at(removed, (here["begin"] + here["start"]).to_numpy(), 1)
+            np.add.at(removed, (here["begin"] + here["end"]).to_numpy(), -1)
+        removed = np.cumsum(removed[:-1]) > 0
+        starts = removed & ~np.concatenate([[False], removed[:-1]])
+        starts[offsets[:-1][offsets[:-1] < len(data)]] |= removed[offsets[:-1][offsets[:-1] < len(data)]]
+        ends = np.append(0, np.cumsum(~removed))[offsets]
+        left = data[~removed].tobytes()
+        kept += [left[a:b] for a, b in zip(ends, ends[1:])]
+        spans.append(np.diff(np.append(0, np.cumsum(starts))[offsets]))
+    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(np.concatenate(spans) if spans else [], pa.int64())],
+                                      names=["kept", "n_spans"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -217,24 +230,33 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     fall inside a character) and ``n_spans``, the number of runs removed.
 
     Null texts count as empty. Documents without an id come after all others. Documents with the
-    same id remove nothing from each other. ``docs`` must be read from storage, so that its rows
-    come in the same order each time."""
-    size = F.octet_length(F.coalesce("text", F.lit("")))
-    numbered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
-    bins = max(1, (docs.agg(F.sum(size)).first()[0] or 0) // BIN_BYTES)
-
-    one = Window.partitionBy("anchor")
-    shared = (numbered.select("row", "text").mapInArrow(_anchors, "anchor long, row long")
-              .withColumns({"low": F.min("row").over(one), "high": F.max("row").over(one)}).filter("low != high"))
-    anchors = shared.groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    cut = (numbered.join(anchors.hint("merge"), "row").select("row", doc.alias("doc"), "text", "anchors")
-           .mapInArrow(_cut, f"anchor long, text binary, members {_MEMBERS}"))
-    gone = (cut.withColumn("bin", F.pmod("anchor", F.lit(bins))).groupBy("bin").applyInArrow(_search, "row long, start int, end int")
-            .groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    left = numbered.join(gone.hint("merge"), "row", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
-                                                     without("text", "ranges").alias("r"))
-    return left.select("doc_id", "n_bytes", "r.kept", "r.n_spans")
+    same id remove nothing from each other. An empty table gives an empty one."""
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"))
+    bins = max(1, (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BIN_BYTES)
+
+    same, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
+    shared = (texts.select("doc", "text").mapInArrow(_post, "doc long, whole long, anchor long")
+              .withColumns({"low": F.min("doc").over(same), "high": F.max("doc").over(same),
+                            "differ": F.min("whole").over(same) != F.max("whole").over(same)})
+              .filter("low != high").withColumn("least", F.min("doc").over(equal)))
+    lists = (shared.filter("doc > least or differ").select("doc", F.col("anchor").bitwiseXOR(F.shiftrightunsigned("whole", 7)).alias("name"),
+                                                                (F.col("doc") > F.col("least")).alias("later"))
+             .groupBy("doc").agg(F.collect_set(F.when(F.col("later"), F.col("name"))).alias("gone"),
+                                 F.collect_set(F.when(~F.col("later"), F.col("name"))).alias("compared")))
+    path = scratch_path(docs.sparkSession, "repeated-segments")
+    lists.write.option("compression", "zstd").parquet(path)
+    lists = docs.sparkSession.read.parquet(path)
+
+    # Both joins read the texts in the same shape, so they are exchanged once.
+    compared = (texts.join(lists.select("doc", "compared").hint("merge"), "doc").select("doc_id", "doc", "text", "compared")
+                .mapInArrow(_cut, "doc long, name long, anchor long, text binary"))
+    partly = (compared.withColumn("bin", F.pmod("anchor", F.lit(bins))).groupBy("bin")
+              .applyInArrow(_search, "doc long, name long, start int, end int")
+              .groupBy("doc").agg(F.collect_list(F.struct("name", "start", "end")).alias("partly")))
+    found = (texts.join(lists.select("doc", "gone").hint("merge"), "doc", "left").join(partly.hint("merge"), "doc", "left"))
+    return found.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), without("text", "gone", "partly").alias("r")).select(
+        "doc_id", "n_bytes", "r.kept", "r.n_spans")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
