@@ -92,7 +92,7 @@ def _transform(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     padded = np.append(data, np.zeros(8, np.uint8))
     key, width = _words_at(padded, n, 0), 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], key[order][1:] != key[order][:-1]]))
         if width >= LENGTH:
