@@ -7,11 +7,12 @@ intersection is at least ``SIMILARITY`` of their union. The join never compares
    shingle among the first few of that order, the prefix. Texts with equal sets share one
    set key and count as one from here on.
 2. Texts that share a prefix shingle are candidates if their lengths, and what follows the
-   shared shingle, leave room for enough common shingles.
+   shared shingle, leave room for enough common shingles. Each set also has a signature of
+   512 parity bits: two sets differ in at least as many shingles as their signatures in bits.
 3. Every candidate pair is verified once, on the whole sets.
 
 Large groups of near copies would still give a pair for every two members. So neighbours by
-length are verified first, the groups they form are found, and only pairs between different
+length or in another order are verified first, the groups they form are found, and only pairs between different
 groups remain to be verified.
 """
 
@@ -38,6 +39,7 @@ SIMILARITY = (3, 4)
 # Shingles whose frequency is known when they are put in order, at most; all others count as
 # rare. The order only decides how many candidates there are, not which pairs link.
 KNOWN_SHINGLES = 500_000
+SIGNATURE = 8  # numbers of 64 bits
 COUNTED_AT_ONCE = 4_000_000
 
 
@@ -97,25 +99,28 @@ def _profile(frequent: np.ndarray):
     """Column function: each text's set key, set size and prefix."""
     shared = SparkSession.active().sparkContext.broadcast(frequent)
     kind = T.StructType([T.StructField("key", T.LongType()), T.StructField("n", T.LongType()),
+                         T.StructField("signature", T.ArrayType(T.LongType())),
                          T.StructField("prefix", T.ArrayType(T.LongType()))])
 
     @F.arrow_udf(kind)
     def profile(texts: pa.Array) -> pa.Array:
         by_value = np.argsort(shared.value)
         known = shared.value[by_value]
-        keys, sizes, prefixes = [], [], []
+        keys, sizes, signatures, prefixes = [], [], [], []
         for s in _sets(texts):
             n = len(s)
             keys.append(_key(s))
             sizes.append(n)
+            odd = np.bincount((s & np.uint64(64 * SIGNATURE - 1)).astype(np.int64), minlength=64 * SIGNATURE) & 1
+            signatures.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
             if len(known):
                 at = np.minimum(np.searchsorted(known, s), len(known) - 1)
                 common = known[at] == s
                 s = np.concatenate([s[~common], s[common][np.argsort(by_value[at[common]])]])
             prefixes.append(s[:n - -(-3 * n // 4) + 1 if n else 0].view(np.int64))
         return pa.StructArray.from_arrays(
-            [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-            names=["key", "n", "prefix"])
+            [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.list_(pa.int64())),
+             pa.array(prefixes, pa.list_(pa.int64()))], names=["key", "n", "signature", "prefix"])
     return profile
 
 
@@ -127,6 +132,12 @@ def _room(n: Column, m: Column, place: Column, other: Column) -> Column:
     return (F.least(n, m) * 4 >= F.greatest(n, m) * 3) & (F.least(n - place, m - other) >= needed) & shorter
 
 
+def _alike(n: Column, m: Column, signature: Column, other: Column) -> Column:
+    """Whether the signatures leave it open that sets of these sizes link: linked sets differ in
+    at most a seventh of the sum of their sizes."""
+    return sum((F.bit_count(signature[i].bitwiseXOR(other[i])) for i in range(SIGNATURE)), F.lit(0)) * 7 <= n + m
+
+
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of set keys ``a``, ``b`` whose sets are similar enough."""
     spark = docs.sparkSession
@@ -181,14 +192,25 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     path = scratch_path(spark, "shared-shingles")
     lists.filter("last_key != key or next_key != key").drop("next_key").write.parquet(path)
     shared = spark.read.parquet(path)
-    near = (shared.filter(F.col("last_key") != F.col("key")).filter(_room(*map(F.col, ("n", "last_n", "place", "last_place"))))
-            .select(*_pairs("key", "last_key")).distinct())
+    close = lambda rows: (rows.filter(F.col("last_key") != F.col("key"))
+                          .filter(_room(*map(F.col, ("n", "last_n", "place", "last_place")))).select(*_pairs("key", "last_key")))
+    near = close(shared)
+    # Neighbours in two arbitrary orders as well: where one chain through a group breaks, others hold.
+    listed = shared.select("shingle", *row).distinct()
+    for other_order in (F.col("key"), F.xxhash64("key")):
+        order = Window.partitionBy("shingle").orderBy(other_order)
+        near = near.union(close(listed.select("*", *[F.lag(c).over(order).alias(f"last_{c}") for c in ("key", "n", "place")])))
+    near = near.distinct()
+    signed = sets.filter("n > 0").select("key", "n", "signature").dropDuplicates(["key"])
+    one, other = (signed.select(*[F.col(c).alias(f"{c}_{side}") for c in signed.columns]) for side in "ab")
+    near = (near.join(one, F.col("a") == F.col("key_a")).join(other, F.col("b") == F.col("key_b"))
+            .filter(_alike(*map(F.col, ("n_a", "n_b", "signature_a", "signature_b")))).select("a", "b"))
     first = _verified(docs, near)
     group = connected_components(first)
 
     # What remains: texts of different groups that share a prefix shingle. In each list, every
     # text outside the list's largest group meets all texts of other groups.
-    listed = (shared.select("shingle", *row).distinct().join(group.withColumnRenamed("node", "key"), "key", "left")
+    listed = (listed.join(group.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
     path = scratch_path(spark, "grouped-shingles")
     listed.write.parquet(path)
@@ -196,10 +218,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     largest = (listed.groupBy("shingle", "component").agg(F.count("*").alias("texts"))
                .groupBy("shingle").agg(F.max_by("component", F.struct("texts", "component")).alias("largest"), F.count("*").alias("groups"))
                .filter("groups > 1").drop("groups"))
-    mixed = listed.join(largest, "shingle")
-    outside = mixed.filter("component != largest").select("shingle", *[F.col(c).alias(f"own_{c}") for c in ("key", "n", "place", "component")])
+    mixed = listed.join(largest, "shingle").join(signed.select("key", "signature"), "key")
+    outside = mixed.filter("component != largest").select("shingle", *[F.col(c).alias(f"own_{c}") for c in ("key", "n", "place", "component", "signature")])
     rest = (mixed.join(outside, "shingle").filter("component != own_component")
             .filter(_room(*map(F.col, ("n", "own_n", "place", "own_place"))))
+            .filter(_alike(*map(F.col, ("n", "own_n", "signature", "own_signature"))))
             .select(*_pairs("key", "own_key")).distinct().join(near, ["a", "b"], "left_anti"))
     group = connected_components(first.union(_verified(docs, rest)))
 
