@@ -57,5 +57,5 @@ def quality_score(missing, total, outliers) -> Column:
     t = _c(total).cast("decimal(38,12)")
     o = _c(outliers).cast("decimal(38,12)")
     raw = F.greatest(F.lit(0).cast("decimal(38,12)"),
-                     F.lit(1) - F.lit(0.5) * m / t - F.lit(0.3) * o / t)
+                     F.lit(1) - (F.lit(5) * m + F.lit(3) * o) / (t * F.lit(10)))
     return F.when(t == 0, F.lit(0)).otherwise(F.round(raw, 2)).cast("decimal(3,2)")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citysense.functions.numeric import guarded_corr, pairwise_count
-from citysense.session import cut_lineage
+from citysense.operators import components
 
 
 def pair_correlations(pairs: DataFrame, grid: DataFrame, id_col: str, value_col: str,
@@ -47,28 +47,14 @@ def both_ends(pairs: DataFrame, cols: Sequence[str]) -> DataFrame:
     return a.unionByName(b)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "sensor_id",
-                         max_iterations: int = 100, checkpoint_every: int = 4) -> DataFrame:
-    """Label each vertex with the smallest vertex id of its component by iterated
-    minimum-label exchange along edges (sensor_a, sensor_b), until no label changes.
-    Lineage is cut with reliable checkpoints so long runs survive lost executors."""
-    labels = vertices.select(F.col(id_col).alias("v"), F.col(id_col).alias("label")).distinct()
-    e = edges.select(F.col("sensor_a").alias("src"), F.col("sensor_b").alias("dst"))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    e = e.join(labels.select(F.col("v").alias("src")), "src", "left_semi").join(
-        labels.select(F.col("v").alias("dst")), "dst", "left_semi")
-    for i in range(max_iterations):
-        offers = e.join(labels.withColumnRenamed("v", "src"), "src").select(
-            F.col("dst").alias("v"), F.col("label").alias("offer"))
-        new = (labels.join(offers.groupBy("v").agg(F.min("offer").alias("offer")), "v", "left")
-               .select("v", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("_changed")))
-        if (i + 1) % checkpoint_every == 0:
-            new = cut_lineage(new)
-        changed = new.filter(F.col("_changed")).limit(1).count() > 0
-        labels = new.drop("_changed")
-        if not changed:
-            break
+def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "sensor_id") -> DataFrame:
+    """Label each vertex with the smallest vertex id that the edges (sensor_a, sensor_b)
+    between vertices lead to; a vertex without edges is a component of its own."""
+    nodes = vertices.select(F.col(id_col).alias("v")).distinct()
+    links = (edges.select(F.col("sensor_a").alias("a"), F.col("sensor_b").alias("b"))
+             .join(nodes.withColumnRenamed("v", "a"), "a", "left_semi").join(nodes.withColumnRenamed("v", "b"), "b", "left_semi"))
+    labels = (nodes.join(components.connected_components(links).withColumnRenamed("node", "v"), "v", "left")
+              .select("v", F.coalesce("component", "v").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("v").alias(id_col), F.col("label").alias("cluster_id"),
                                               "cluster_size")

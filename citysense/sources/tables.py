@@ -41,15 +41,11 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str, with_order: bool = False) -> DataFrame:
     """Read a table; ``with_order`` adds ``_order``, the row's place in the stored table.
 
-    For a one-file table that is the Parquet row index, a plain long that is cheap to
-    sort and shuffle; for several files it is (file path, row index)."""
+    That is (file path, row index), whatever the number of files, so feeds can be combined."""
     prepare(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     if with_order:
-        if len(df.inputFiles()) <= 1:
-            order = F.col("_metadata.row_index")
-        else:
-            order = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+        order = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
         df = df.withColumn(ORDER_COL, order)
     return df
 
