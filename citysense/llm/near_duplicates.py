@@ -12,8 +12,9 @@ intersection is at least ``SIMILARITY`` of their union. The join never compares
 3. Every candidate pair is verified once, on the whole sets.
 
 Large groups of near copies would still give a pair for every two members. So neighbours by
-length or in another order are verified first, the groups they form are found, and only pairs between different
-groups remain to be verified.
+length or in another order come first: every text is verified with the few of them that it meets
+most often. The groups they form are found, and only pairs between different groups remain to be
+verified.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ SIMILARITY = (3, 4)
 KNOWN_SHINGLES = 500_000
 SIGNATURE = 8  # numbers of 64 bits
 COUNTED_AT_ONCE = 4_000_000
+# Neighbours that a text picks for the first round. All other candidates wait for the second.
+PICKED = 2
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -89,12 +92,6 @@ def _key(shingles: np.ndarray) -> int:
     return int(mix(total[:1] ^ mix(total[1:])).view(np.int64)[0])
 
 
-@F.arrow_udf(T.LongType())
-def set_key(texts: pa.Array) -> pa.Array:
-    """Column of a key that texts with equal shingle sets share; 0 for texts without words."""
-    return pa.array([_key(s) for s in _sets(texts)], pa.int64())
-
-
 def _profile(frequent: np.ndarray):
     """Column function: each text's set key, set size and prefix."""
     shared = SparkSession.active().sparkContext.broadcast(frequent)
@@ -138,15 +135,17 @@ def _alike(n: Column, m: Column, signature: Column, other: Column) -> Column:
     return sum((F.bit_count(signature[i].bitwiseXOR(other[i])) for i in range(SIGNATURE)), F.lit(0)) * 7 <= n + m
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of set keys ``a``, ``b`` whose sets are similar enough."""
+def _verified(docs: DataFrame, examples: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of set keys ``a``, ``b`` whose sets are similar enough. ``examples`` has the hash
+    of one text for every key."""
     spark = docs.sparkSession
     path = scratch_path(spark, "candidate-pairs")
     pairs.write.parquet(path)
     pairs = spark.read.parquet(path)
-    wanted = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), 2_000_000)
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = bounded_broadcast(examples.join(keys, "key"), 2_000_000)
     path = scratch_path(spark, "candidate-texts")
-    (docs.select(set_key("text").alias("key"), "text").join(wanted, "key").groupBy("key").agg(F.first("text").alias("text"))
+    (docs.select(F.xxhash64("text").alias("example"), "text").join(wanted, "example").groupBy("key").agg(F.first("text").alias("text"))
      .write.option("compression", "zstd").parquet(path))
     texts = spark.read.parquet(path)
 
@@ -180,8 +179,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     path = scratch_path(spark, "shingle-sets")
     profile = _profile(frequent_shingles(docs))
-    docs.select("doc_id", profile("text").alias("p")).select("doc_id", "p.*").write.parquet(path)
+    docs.select("doc_id", F.xxhash64("text").alias("example"), profile("text").alias("p")).select("doc_id", "example", "p.*").write.parquet(path)
     sets = spark.read.parquet(path)
+    examples = sets.filter("n > 0").groupBy("key").agg(F.min("example").alias("example"))
 
     # Neighbours by length among the texts that share a prefix shingle.
     row = [F.col(c) for c in ("key", "n", "place")]
@@ -200,12 +200,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     for other_order in (F.col("key"), F.xxhash64("key")):
         order = Window.partitionBy("shingle").orderBy(other_order)
         near = near.union(close(listed.select("*", *[F.lag(c).over(order).alias(f"last_{c}") for c in ("key", "n", "place")])))
-    near = near.distinct()
+    near = near.groupBy("a", "b").agg(F.count("*").alias("times"))
     signed = sets.filter("n > 0").select("key", "n", "signature").dropDuplicates(["key"])
     one, other = (signed.select(*[F.col(c).alias(f"{c}_{side}") for c in signed.columns]) for side in "ab")
     near = (near.join(one, F.col("a") == F.col("key_a")).join(other, F.col("b") == F.col("key_b"))
-            .filter(_alike(*map(F.col, ("n_a", "n_b", "signature_a", "signature_b")))).select("a", "b"))
-    first = _verified(docs, near)
+            .filter(_alike(*map(F.col, ("n_a", "n_b", "signature_a", "signature_b")))).select("a", "b", "times"))
+    picks = {f"pick_{side}": F.row_number().over(Window.partitionBy(side).orderBy(F.desc("times"), F.xxhash64("a", "b"))) for side in "ab"}
+    path = scratch_path(spark, "first-pairs")
+    near.withColumns(picks).filter(F.least(*picks) <= PICKED).select("a", "b").write.parquet(path)
+    near = spark.read.parquet(path)
+    first = _verified(docs, examples, near)
     group = connected_components(first)
 
     # What remains: texts of different groups that share a prefix shingle. In each list, every
@@ -224,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .filter(_room(*map(F.col, ("n", "own_n", "place", "own_place"))))
             .filter(_alike(*map(F.col, ("n", "own_n", "signature", "own_signature"))))
             .select(*_pairs("key", "own_key")).distinct().join(near, ["a", "b"], "left_anti"))
-    group = connected_components(first.union(_verified(docs, rest)))
+    group = connected_components(first.union(_verified(docs, examples, rest)))
 
     members = (sets.select("doc_id", F.col("n").alias("n_shingles"), "key").join(group.withColumnRenamed("node", "key"), "key", "left")
                .withColumn("component", F.coalesce("component", "key")))
