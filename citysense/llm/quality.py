@@ -98,8 +98,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int =
     chosen = known.orderBy(F.xxhash64("_id"), "_label").limit(limit)
     rows = (docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
             .select("doc_id", "_label", text_features("text").alias("f")).orderBy("doc_id", "_label").toArrow().combine_chunks())
-    found = rows["f"].to_pylist()
-    features = [(np.array(f["bucket"], np.int32), np.array(f["share"], np.float32)) for f in found]
+    features = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(*rows["f"].combine_chunks().flatten())]
     return train(features, rows["_label"].to_numpy())
 
 
