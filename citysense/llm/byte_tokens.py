@@ -19,6 +19,7 @@ import os
 import re
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -190,10 +191,19 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
 
 
 def encoded(text: Column | str, rank_file: bytes) -> Column:
-    """Column of each whole text's token ids; an empty array for null."""
+    """Column of each whole text's token ids; an empty array for null. Ids that don't decode to
+    the text would stop the job."""
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(map(tokenizer(rank_file).encode, texts.to_pylist()), pa.list_(pa.int32()))
+        own, rows = tokenizer(rank_file), []
+        for value in texts:
+            whole = value.as_py() or ""
+            ids = own.encode(whole)
+            if own.decode(ids) != whole.encode():
+                raise ValueError("token ids do not decode to the text")
+            rows.append(pa.array(ids, pa.int32()))
+        ends = np.cumsum([0, *map(len, rows)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays([pa.array([], pa.int32()), *rows]))
     return encode(text)
 
 
@@ -233,9 +243,6 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents with ``ids``, the token ids of the whole text, and ``n_tokens`` in place of
-    ``text``. Ids that don't decode to the text would stop the job."""
-    ranks = read_ranks(tokenizer_dir)
-    ids = docs.drop("ids", "n_tokens").withColumn("ids", encoded("text", ranks))
-    same = decoded("ids", ranks).eqNullSafe(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
-    checked = ids.withColumn("ids", F.when(same, F.col("ids")).otherwise(F.raise_error(F.lit("token ids do not decode to the text"))))
-    return checked.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+    ``text``."""
+    ids = docs.drop("ids", "n_tokens").withColumn("ids", encoded("text", read_ranks(tokenizer_dir)))
+    return ids.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
