@@ -12,9 +12,9 @@ intersection is at least ``SIMILARITY`` of their union. The join never compares
 3. Every candidate pair is verified once, on the whole sets.
 
 Large groups of near copies would still give a pair for every two members. So neighbours by
-length or in another order come first: every text is verified with the few of them that it meets
-most often. The groups they form are found, and only pairs between different groups remain to be
-verified.
+length or in another order come first: every text is verified with a few of them, those whose
+signatures promise a link before all others. The groups they form are found, and only pairs between
+different groups remain to be verified.
 """
 
 from __future__ import annotations
@@ -44,6 +44,11 @@ SIGNATURE = 8  # numbers of 64 bits
 COUNTED_AT_ONCE = 4_000_000
 # Neighbours that a text picks for the first round. All other candidates wait for the second.
 PICKED = 2
+# Shingles of a text that look for these neighbours, on average; a quarter of them is in its prefix.
+SCOUTS = 64
+# How far apart neighbours stand in an arbitrary order. Only the long lists of large groups, where
+# few of all pairs may link, reach the larger distances.
+DISTANCES = (1, *(1 << k for k in range(4, 11)))
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -129,10 +134,27 @@ def _room(n: Column, m: Column, place: Column, other: Column) -> Column:
     return (F.least(n, m) * 4 >= F.greatest(n, m) * 3) & (F.least(n - place, m - other) >= needed) & shorter
 
 
-def _alike(n: Column, m: Column, signature: Column, other: Column) -> Column:
-    """Whether the signatures leave it open that sets of these sizes link: linked sets differ in
-    at most a seventh of the sum of their sizes."""
-    return sum((F.bit_count(signature[i].bitwiseXOR(other[i])) for i in range(SIGNATURE)), F.lit(0)) * 7 <= n + m
+def _bits_apart(signature: Column, other: Column) -> Column:
+    return sum((F.bit_count(signature[i].bitwiseXOR(other[i])) for i in range(SIGNATURE)), F.lit(0))
+
+
+def _alike(n: Column, m: Column, apart: Column) -> Column:
+    """Whether sets of these sizes can link if their signatures are ``apart`` bits apart: linked
+    sets differ in at most a seventh of the sum of their sizes."""
+    return apart * 7 <= n + m
+
+
+def _promising(n: Column, m: Column, apart: Column) -> Column:
+    """Whether sets of these sizes probably link: shingles that fall on the same bit cancel out,
+    so more of them differ than bits do."""
+    half = 32 * SIGNATURE
+    return F.coalesce(_alike(n, m, F.log1p(-apart / half) * -half), F.lit(False))
+
+
+def _scouts(shingle: Column, n: Column) -> Column:
+    """Whether a shingle is one of about ``SCOUTS`` of a set of ``n``. Sets of similar size choose
+    the same ones of those they share."""
+    return shingle.bitwiseAND((1 << 20) - 1) * n <= SCOUTS << 20
 
 
 def _verified(docs: DataFrame, examples: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -144,10 +166,8 @@ def _verified(docs: DataFrame, examples: DataFrame, pairs: DataFrame) -> DataFra
     pairs = spark.read.parquet(path)
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     wanted = bounded_broadcast(examples.join(keys, "key"), 2_000_000)
-    path = scratch_path(spark, "candidate-texts")
-    (docs.select(F.xxhash64("text").alias("example"), "text").join(wanted, "example").groupBy("key").agg(F.first("text").alias("text"))
-     .write.option("compression", "zstd").parquet(path))
-    texts = spark.read.parquet(path)
+    # Both joins below need the texts by key, so one exchange serves them. A key's texts are equal.
+    texts = docs.select(F.xxhash64("text").alias("example"), "text").join(wanted, "example").groupBy("key").agg(F.max("text").alias("text"))
 
     @F.arrow_udf(T.BooleanType())
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -183,29 +203,39 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = spark.read.parquet(path)
     examples = sets.filter("n > 0").groupBy("key").agg(F.min("example").alias("example"))
 
-    # Neighbours by length among the texts that share a prefix shingle.
+    # Neighbours by length among the texts that share a prefix shingle. One row stays of each set.
     row = [F.col(c) for c in ("key", "n", "place")]
     order = Window.partitionBy("shingle").orderBy("n", "key")
+    key, last, following = F.col("key"), F.col("last_key"), F.col("next_key")
+    one_of_each = F.when(last.isNull(), following != key).otherwise((last != key) | ((following != key) & (F.col("first_key") == key)))
     lists = sets.select("key", "n", F.posexplode("prefix").alias("place", "shingle")).select(
         "shingle", *row, *[F.lag(c).over(order).alias(f"last_{c}") for c in ("key", "n", "place")],
-        F.lead("key").over(order).alias("next_key"))
+        F.lead("key").over(order).alias("next_key"),
+        F.first("key").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("first_key"))
     path = scratch_path(spark, "shared-shingles")
-    lists.filter("last_key != key or next_key != key").drop("next_key").write.parquet(path)
+    lists.filter(one_of_each).drop("next_key", "first_key").write.parquet(path)
     shared = spark.read.parquet(path)
+    listed = shared.select("shingle", *row)
     close = lambda rows: (rows.filter(F.col("last_key") != F.col("key"))
                           .filter(_room(*map(F.col, ("n", "last_n", "place", "last_place")))).select(*_pairs("key", "last_key")))
-    near = close(shared)
+    scouts = _scouts(F.col("shingle"), F.col("n"))
+    near = close(shared.filter(scouts))
     # Neighbours in two arbitrary orders as well: where one chain through a group breaks, others hold.
-    listed = shared.select("shingle", *row).distinct()
     for other_order in (F.col("key"), F.xxhash64("key")):
         order = Window.partitionBy("shingle").orderBy(other_order)
-        near = near.union(close(listed.select("*", *[F.lag(c).over(order).alias(f"last_{c}") for c in ("key", "n", "place")])))
+        others = F.array(*[F.lag(F.struct(*row), distance).over(order) for distance in DISTANCES])
+        near = near.union(close(listed.filter(scouts).select(*row, others.alias("others"))
+                                .select(*row, F.explode(F.array_compact("others")).alias("last"))
+                                .select(*row, *[F.col(f"last.{c}").alias(f"last_{c}") for c in ("key", "n", "place")])))
     near = near.groupBy("a", "b").agg(F.count("*").alias("times"))
     signed = sets.filter("n > 0").select("key", "n", "signature").dropDuplicates(["key"])
     one, other = (signed.select(*[F.col(c).alias(f"{c}_{side}") for c in signed.columns]) for side in "ab")
+    sizes = F.col("n_a"), F.col("n_b")
     near = (near.join(one, F.col("a") == F.col("key_a")).join(other, F.col("b") == F.col("key_b"))
-            .filter(_alike(*map(F.col, ("n_a", "n_b", "signature_a", "signature_b")))).select("a", "b", "times"))
-    picks = {f"pick_{side}": F.row_number().over(Window.partitionBy(side).orderBy(F.desc("times"), F.xxhash64("a", "b"))) for side in "ab"}
+            .withColumn("apart", _bits_apart(F.col("signature_a"), F.col("signature_b")))
+            .filter(_alike(*sizes, F.col("apart"))).select("a", "b", "times", _promising(*sizes, F.col("apart")).alias("promising")))
+    best = [F.desc("promising"), F.when(~F.col("promising"), -F.col("times")), F.xxhash64("a", "b")]
+    picks = {f"pick_{side}": F.row_number().over(Window.partitionBy(side).orderBy(*best)) for side in "ab"}
     path = scratch_path(spark, "first-pairs")
     near.withColumns(picks).filter(F.least(*picks) <= PICKED).select("a", "b").write.parquet(path)
     near = spark.read.parquet(path)
@@ -226,7 +256,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     outside = mixed.filter("component != largest").select("shingle", *[F.col(c).alias(f"own_{c}") for c in ("key", "n", "place", "component", "signature")])
     rest = (mixed.join(outside, "shingle").filter("component != own_component")
             .filter(_room(*map(F.col, ("n", "own_n", "place", "own_place"))))
-            .filter(_alike(*map(F.col, ("n", "own_n", "signature", "own_signature"))))
+            .filter(_alike(F.col("n"), F.col("own_n"), _bits_apart(F.col("signature"), F.col("own_signature"))))
             .select(*_pairs("key", "own_key")).distinct().join(near, ["a", "b"], "left_anti"))
     group = connected_components(first.union(_verified(docs, examples, rest)))
 
