@@ -25,8 +25,18 @@ def to_number(col) -> Column:
     return F.trim(_c(col)).try_cast("double")
 
 
+# A spread this small relative to the mean is rounding noise of a constant series.
+RELATIVE_ZERO = 1e-9
+
+
+def has_spread(std: Column, mean: Column) -> Column:
+    """True when a standard deviation is a real spread, not zero or rounding noise."""
+    return std > F.lit(RELATIVE_ZERO) * F.abs(mean) + F.lit(1e-300)
+
+
 def guarded_corr(x, y) -> Column:
-    """Pearson correlation that is null (not an error) for constant or tiny inputs.
+    """Pearson correlation that is null (not an error) for tiny inputs and for series that
+    are constant up to rounding.
 
     Use as an aggregate; rows where either side is null are skipped.
     """
@@ -38,7 +48,7 @@ def guarded_corr(x, y) -> Column:
     sy = F.stddev_samp(ys)
     cov = F.covar_samp(xs, ys)
     r = F.try_divide(cov, sx * sy)
-    return F.when((sx > 0) & (sy > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return F.when(has_spread(sx, F.avg(xs)) & has_spread(sy, F.avg(ys)), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def pairwise_count(x, y) -> Column:

@@ -30,10 +30,11 @@ def conformed_feed(t: Tables, table: str, with_order: bool = True, keep: Sequenc
 
 
 def long_readings(t: Tables, tables: Sequence[str] = tuple(FEED_LABEL), with_order: bool = True,
-                  keep: Sequence[str] = (), drop_null_values: bool = True,
+                  keep: Sequence[str] = (), drop_null_values: bool = True, need_device: bool = True,
                   measures: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """Unpivot every feed's measures into (device_id, sensor_type, timestamp,
-    measurement_type, value); rows with a null device or unparseable time are left out.
+    measurement_type, value); rows with an unparseable time are left out, and those
+    with a null device unless ``need_device`` is false.
     ``measures`` (feed label -> measure names) limits the unpivot to those measures."""
     parts = []
     for table in tables:
@@ -49,7 +50,9 @@ def long_readings(t: Tables, tables: Sequence[str] = tuple(FEED_LABEL), with_ord
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out = out.filter(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
+    out = out.filter(F.col("timestamp").isNotNull())
+    if need_device:
+        out = out.filter(F.col("device_id").isNotNull())
     if drop_null_values:
         out = out.filter(F.col("value").isNotNull())
     return out

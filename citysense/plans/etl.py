@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from citysense.operators.joins import bounded_broadcast
 from citysense.operators.quality import quality_gate
 from citysense.operators.readings import conformed_feed
 from citysense.operators.upsert import read_table, upsert
-from citysense.session import scratch_path
+from citysense.session import run_folder, scratch_path
 from citysense.sources.schemas import MEASURES, VALID_RANGES
 from citysense.sources.sinks import write_parquet
 from citysense.sources.tables import DEVICE_COL, FEED_LABEL, Tables
@@ -31,9 +30,9 @@ def clean_feeds_lineage(spark: SparkSession, data_dir: str, as_of: str = "2025-0
     """Day-two cleaning of all feeds, one row per value with its lineage.
 
     Steps per feed: keep the last copy per device and time (table order); unpivot to
-    one row per measure; fill null values by time-weighted interpolation across gaps
-    shorter than ``max_gap_minutes``; convert power sent in watts to kW; cap values to
-    their valid range. Each row records the original and cleaned value, whether it
+    one row per measure; convert power sent in watts to kW; fill null values by
+    time-weighted interpolation across gaps shorter than ``max_gap_minutes``; cap values
+    to their valid range. Each row records the original and cleaned value, whether it
     changed, the methods applied, a quality score and the processing time."""
     t = Tables(spark, data_dir)
     parts = []
@@ -49,19 +48,19 @@ def clean_feeds_lineage(spark: SparkSession, data_dir: str, as_of: str = "2025-0
     for p in parts[1:]:
         long = long.unionByName(p)
     long = long.withColumn("series", F.concat_ws("|", "device_id", "measure"))
-    filled = ts.interpolate_linear(long, "series", "timestamp", "original_value",
+    watts = (F.col("measure") == "power_consumption") & (F.col("original_value") > WATT_SUSPECT_KW)
+    long = long.withColumn("_converted", F.when(watts, F.col("original_value") / 1000.0).otherwise(F.col("original_value")))
+    filled = ts.interpolate_linear(long, "series", "timestamp", "_converted",
                                    [F.col("timestamp"), F.col("_order")], max_gap_minutes * 60.0, "_filled")
     v = F.col("_filled")
-    watts = (F.col("measure") == "power_consumption") & (v > WATT_SUSPECT_KW)
-    v2 = F.when(watts, v / 1000.0).otherwise(v)
     lo_expr, hi_expr = F.lit(None).cast("double"), F.lit(None).cast("double")
     for m in set(sum((list(x) for x in MEASURES.values()), [])):
         lo, hi = VALID_RANGES.get(m, (0.0, None))
         lo_expr = F.when(F.col("measure") == m, F.lit(lo)).otherwise(lo_expr)
         hi_expr = F.when(F.col("measure") == m, F.lit(hi)).otherwise(hi_expr)
-    below = v2 < F.coalesce(lo_expr, v2)
-    above = v2 > F.coalesce(hi_expr, v2)
-    capped = F.when(below, lo_expr).when(above, hi_expr).otherwise(v2)
+    below = v < F.coalesce(lo_expr, v)
+    above = v > F.coalesce(hi_expr, v)
+    capped = F.when(below, lo_expr).when(above, hi_expr).otherwise(v)
     out = filled.withColumns({"_watts": F.coalesce(watts, F.lit(False)),
                               "_capped": F.coalesce(below | above, F.lit(False)),
                               "cleaned_value": capped})
@@ -104,7 +103,7 @@ def batch_etl_typed_facts(spark: SparkSession, data_dir: str, output_dir: str |
     the typed tables unchanged."""
     started = time.time()
     base = output_dir or scratch_path(spark, "typed_facts")
-    run = f"run={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    run = run_folder()
     t = Tables(spark, data_dir)
     known = bounded_broadcast(t.registry().select(F.col("sensor_id").alias("_known")).distinct())
     summaries = []

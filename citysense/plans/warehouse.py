@@ -25,7 +25,7 @@ from citysense.operators.timeseries import dedupe_last
 from citysense.operators.upsert import read_table, upsert
 from citysense.operators.zones import map_to_zones
 from citysense.plans.day_one import AIR_TS_SQL, TRAFFIC_COLS
-from citysense.session import scratch_path
+from citysense.session import run_folder, scratch_path
 from citysense.sources.schemas import MEASURES, VALID_RANGES
 from citysense.sources.sinks import (
     compact_clustered, delete_expired_partitions, overwrite_partitions, write_parquet, write_partitioned)
@@ -35,6 +35,7 @@ log = logging.getLogger(__name__)
 
 FACT_COLS = ["sensor_id", "sensor_type", "timestamp", "measurement_type", "value", "unit",
              "quality_score", "anomaly_flag"]
+VALUE_TYPE = "decimal(15,6)"
 
 
 def _dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -48,7 +49,7 @@ def fact_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     that overflow decimal(15,6)."""
     t = Tables(spark, data_dir)
     long = long_readings(t, drop_null_values=True, with_order=True)
-    dec = F.col("value").try_cast("decimal(15,6)")
+    dec = F.col("value").try_cast(VALUE_TYPE)
     staged = long.withColumn("_dec", dec)
     good = staged.filter(F.col("_dec").isNotNull())
     facts = dedupe_last(
@@ -78,16 +79,17 @@ def fact_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def sensor_readings_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unify the four feeds into the long sensor_readings fact and upsert it, keyed by
     device, time and measure, into a date-partitioned versioned table; rejected rows
-    go to a quarantine table. Rerunning leaves the table unchanged."""
+    go to a quarantine folder per run. Rerunning adds a run there and leaves the table
+    unchanged."""
     base = _dir(spark, output_dir, "sensor_readings")
     facts, quarantine = fact_rows(spark, data_dir)
-    write_parquet(quarantine, f"{base}/quarantine", mode="append")
+    write_parquet(quarantine, f"{base}/quarantine/{run_folder()}")
     upsert(spark, f"{base}/fact", facts, ["sensor_id", "timestamp", "measurement_type"],
            partition_by=["date_day"])
     return read_table(spark, f"{base}/fact").select(*FACT_COLS)
 
 
-def _long_sql(with_value_filter: bool = True) -> str:
+def _long_sql(complete: bool = True) -> str:
     parts = []
     specs = {
         "traffic_feed": ("traffic", "sensor_id", "timestamp", {"vehicle_count": "vehicle_count::DOUBLE", "avg_speed": "avg_speed"}),
@@ -102,7 +104,7 @@ def _long_sql(with_value_filter: bool = True) -> str:
             parts.append(f"SELECT {dev} AS device_id, '{label}' AS sensor_type, {ts} AS timestamp, "
                          f"'{m}' AS measurement_type, {expr} AS value FROM {table}")
     body = " UNION ALL ".join(parts)
-    cond = "device_id IS NOT NULL AND timestamp IS NOT NULL" + (" AND value IS NOT NULL" if with_value_filter else "")
+    cond = "timestamp IS NOT NULL" + (" AND device_id IS NOT NULL AND value IS NOT NULL" if complete else "")
     return f"SELECT * FROM ({body}) WHERE {cond}"
 
 
@@ -111,9 +113,10 @@ LONG_READINGS_QUERY = _long_sql()
 
 def device_hour_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, count, min and max per device, type, hour and metric: the partial
-    aggregate shared by the hourly and daily tables (aggregated before any join)."""
+    aggregate shared by the hourly and daily tables (aggregated before any join). Values
+    too large for the readings fact are rejected here as they are there."""
     t = Tables(spark, data_dir)
-    long = long_readings(t, with_order=False)
+    long = long_readings(t, with_order=False).filter(F.col("value").try_cast(VALUE_TYPE).isNotNull())
     return long.groupBy("device_id", "sensor_type", hour_start("timestamp").alias("hour_timestamp"),
                         F.col("measurement_type").alias("metric_name")).agg(
         F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_n"),
@@ -153,7 +156,8 @@ def warehouse_hourly_aggregates(spark: SparkSession, data_dir: str) -> DataFrame
 def _agg_sql(period: str) -> str:
     return f"""
 WITH l AS ({LONG_READINGS_QUERY}),
-z AS (SELECT l.*, r.zone_id FROM l LEFT JOIN sensor_registry r ON r.sensor_id = l.device_id)
+z AS (SELECT l.*, r.zone_id FROM l LEFT JOIN sensor_registry r ON r.sensor_id = l.device_id
+      WHERE TRY_CAST(value AS DECIMAL(15,6)) IS NOT NULL)
 SELECT zone_id, sensor_type, {period}, measurement_type AS metric_name,
        CAST(round(CAST(avg(value) AS DECIMAL(38,12)), 6) AS DECIMAL(15,6)) AS avg_value,
        CAST(round(CAST(min(value) AS DECIMAL(38,12)), 6) AS DECIMAL(15,6)) AS min_value,
@@ -468,9 +472,10 @@ SELECT sensor_id, sensor_type, date_day, observed, expected, observed::DOUBLE /
 
 def statistical_validation(spark: SparkSession, data_dir: str, base_start: str = "2025-03-01",
                            batch_start: str = "2025-03-22", batch_end: str = "2025-03-31") -> DataFrame:
-    """Shift of a batch's mean, spread and null rate per measure against a baseline."""
+    """Shift of a batch's mean, spread and null rate per measure against a baseline.
+    Readings without a device id count as well."""
     t = Tables(spark, data_dir)
-    long = long_readings(t, with_order=False, drop_null_values=False)
+    long = long_readings(t, with_order=False, drop_null_values=False, need_device=False)
     ts = F.col("timestamp")
     period = (F.when((ts >= ts_literal(base_start)) & (ts < ts_literal(batch_start)), "base")
               .when((ts >= ts_literal(batch_start)) & (ts < ts_literal(batch_end)), "batch"))

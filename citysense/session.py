@@ -7,6 +7,7 @@ folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -62,6 +63,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def run_folder() -> str:
+    """A name for what one run of a job leaves behind, in the order of the runs."""
+    return f"run={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
     spark = df.sparkSession

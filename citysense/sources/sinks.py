@@ -20,12 +20,18 @@ def write_parquet(df: DataFrame, path: str, compression: str = "zstd", mode: str
     return path
 
 
+def by_partition(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Bring the rows of each partition value together, so few files result; adaptive
+    execution spreads a large partition over several tasks."""
+    return df.hint("rebalance", *[F.col(c) for c in by])
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "errorifexists",
                       max_records_per_file: int = 5_000_000, compression: str = "zstd") -> str:
     """Columnar files in a directory per partition value, e.g. year=2025/month=3.
 
     Rows are clustered by the partition columns first so each task writes few files."""
-    (df.repartition(*[F.col(c) for c in by])
+    (by_partition(df, by)
      .write.mode(mode).partitionBy(*by)
      .option("maxRecordsPerFile", max_records_per_file)
      .option("compression", compression)
@@ -41,7 +47,7 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str],
     old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.repartition(*[F.col(c) for c in by])
+        (by_partition(df, by)
          .write.mode("overwrite").partitionBy(*by)
          .option("maxRecordsPerFile", max_records_per_file)
          .parquet(path))
