@@ -32,11 +32,6 @@ def cell_of(col, size_deg: float) -> Column:
     return F.floor(_c(col) / F.lit(size_deg)).cast("long")
 
 
-def degrees_for_km(km: float) -> float:
-    """Latitude degrees spanned by ``km`` (a lower bound for any direction at the equator)."""
-    return km / (2 * math.pi * EARTH_RADIUS_KM / 360.0)
-
-
 # Degrees, minutes and seconds with a hemisphere letter, e.g. 51°12'30.5"N.
 DMS_PATTERN = r"^\s*(\d{1,3})[°d\s]\s*(\d{1,2})['m\s]\s*(\d{1,2}(?:\.\d+)?)[\"s]?\s*([NSEWnsew])\s*$"
 

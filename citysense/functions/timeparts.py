@@ -35,10 +35,6 @@ def epoch_seconds(col) -> Column:
     return F.unix_micros(_c(col).cast("timestamp")) / F.lit(1_000_000.0)
 
 
-def seconds_between(start, end) -> Column:
-    return epoch_seconds(end) - epoch_seconds(start)
-
-
 def hour_start(col) -> Column:
     return F.date_trunc("hour", _c(col)).cast("timestamp_ntz")
 

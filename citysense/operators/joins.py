@@ -16,12 +16,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def broadcast_enrich(large: DataFrame, small: DataFrame, key, how: str = "inner",
-                     max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Equi-join a large table with a small lookup table on ``key``."""
-    return large.join(bounded_broadcast(small, max_rows), key, how)
-
-
 def referential_orphans(child: DataFrame, parent: DataFrame, child_key: str,
                         parent_key: str) -> DataFrame:
     """Child rows whose non-null key has no parent row (anti join; nulls never orphan)."""

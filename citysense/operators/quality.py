@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citysense.functions.numeric import to_number
 from citysense.functions.timeparts import KNOWN_FORMATS, parse_timestamp
 
 
@@ -193,18 +192,6 @@ def standardize_coordinates(df: DataFrame, lat_col: str = "location_lat",
     return df.withColumns({lat_col: to_decimal_degrees(lat_col, 90.0), lon_col: to_decimal_degrees(lon_col, 180.0)})
 
 
-def standardize_names(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present) if present else df
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Type conversion where unparseable values become null."""
-    return df.withColumns({c: F.trim(F.col(c).cast("string")).try_cast(t)
-                           if t not in ("string",) else F.col(c).cast(t)
-                           for c, t in types.items()})
-
-
 def hash_sample(df: DataFrame, key_cols: Sequence[Column], fraction: float) -> DataFrame:
     """Keep rows whose key hashes below ``fraction``: the first 8 hex digits of the MD5
     of the key parts joined by '|' (null parts as empty text), as an unsigned integer.
@@ -214,32 +201,9 @@ def hash_sample(df: DataFrame, key_cols: Sequence[Column], fraction: float) -> D
     return df.filter(bucket.cast("double") < F.lit(float(fraction) * 2.0 ** 32))
 
 
-def project_filter(df: DataFrame, columns: Sequence[str], predicate: Column | None = None) -> DataFrame:
-    out = df.select(*columns)
-    return out.filter(predicate) if predicate is not None else out
-
-
-def select_matching(df: DataFrame, substring: str) -> DataFrame:
-    return df.select(*[c for c in df.columns if substring.lower() in c.lower()])
-
-
-def drop_null_keys(df: DataFrame, subset: Sequence[str]) -> DataFrame:
-    return df.na.drop(subset=list(subset))
-
-
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    return df.na.fill(dict(defaults))
-
-
 def cap_values(df: DataFrame, col: str, lo: float, hi: float, out_col: str) -> DataFrame:
     """Cap to [lo, hi]; nulls stay null; ``treated`` tells whether the value changed."""
     c = F.col(col)
     capped = F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
     return df.withColumn(out_col, F.when(c.isNotNull(), capped)).withColumn(
         "treated", F.coalesce((c < lo) | (c > hi), F.lit(False)))
-
-
-def safe_voltage_columns(df: DataFrame, text_col: str = "voltage") -> DataFrame:
-    from citysense.functions.numeric import safe_numeric
-    return df.withColumns({"safe_voltage": safe_numeric(text_col),
-                           "cast_voltage": to_number(text_col)})

@@ -71,21 +71,6 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bloc
     return out.withColumn(out_col, F.coalesce(F.col("_in"), F.col("_carry"))).select(*df.columns, out_col)
 
 
-def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
-                  flag: Column, out_col: str) -> DataFrame:
-    """``out_col`` = number of rows of the device up to and including this one where
-    ``flag`` is true; numbers runs when ``flag`` marks the start of each run."""
-    keys = list(keys)
-    d = df.withColumn("_blk", block).withColumn("_f", F.coalesce(flag, F.lit(False)).cast("long"))
-    w = (Window.partitionBy(*keys, "_blk").orderBy(*_ordered(order, False))
-         .rowsBetween(Window.unboundedPreceding, 0))
-    summ = d.groupBy(*keys, "_blk").agg(F.sum("_f").alias("_s"))
-    wb = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summ.select(*keys, "_blk", F.coalesce(F.sum("_s").over(wb), F.lit(0)).alias("_carry"))
-    out = d.withColumn("_in", F.sum("_f").over(w)).join(carry, [*keys, "_blk"], "left")
-    return out.withColumn(out_col, F.col("_in") + F.col("_carry")).select(*df.columns, out_col)
-
-
 def runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
          value_col: str, ts_col: str, member: Column | None = None,
          extra_aggs: Sequence[Column] = ()) -> DataFrame:

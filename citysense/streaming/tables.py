@@ -31,10 +31,3 @@ def read_latest(spark: SparkSession, table_dir: str, keys: Sequence[str], order:
     ordk = F.struct(*[F.col(c) for c in order], F.col("batch"))
     g = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in others]), ordk).alias("_r"))
     return g.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others if c != "batch"])
-
-
-def has_batches(spark: SparkSession, table_dir: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(p))
