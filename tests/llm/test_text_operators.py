@@ -138,6 +138,15 @@ def test_language_model_is_a_distribution_over_words(docs, empty):
     assert language_model.likelihood(empty.select("doc_id", "text"), docs.select("doc_id", "text")).count() == 0
 
 
+def test_language_model_uses_rare_pairs(spark):
+    # Made-up texts: every pair of words occurs twice.
+    texts = [f"a{i} b{i} c{i} d{i}" for i in range(300)] * 2
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "a7 b7 c7 d7"), (2, "b7 a7 d7 c7")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in language_model.likelihood(asked, training).collect()}
+    assert score[1] > score[2] + 3
+
+
 def test_mixture_weights_favour_the_better_estimate():
     seen = np.array([[3, 0.5, 0.01, 90], [3, 0.0, 0.02, 10], [4, 0.001, 0.2, 50]])
     weights = language_model.learn_weights(seen, 1e-4)
