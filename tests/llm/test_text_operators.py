@@ -147,6 +147,16 @@ def test_language_model_uses_rare_pairs(spark):
     assert score[1] > score[2] + 3
 
 
+def test_language_model_learns_the_same_from_joined_counts(spark, monkeypatch):
+    # Made-up texts with some words of their own.
+    texts = [" ".join(f"w{i * k % 23} own{i}x{k % 3}" for k in range(1, 12)) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = lambda: [r["score"] for r in language_model.likelihood(docs, docs.filter("doc_id % 7 > 0")).orderBy("doc_id").collect()]
+    sent = score()
+    monkeypatch.setattr(language_model, "WORDS_SENT", 0)
+    assert np.allclose(score(), sent, rtol=1e-9)
+
+
 def test_mixture_weights_favour_the_better_estimate():
     seen = np.array([[3, 0.5, 0.01, 90], [3, 0.0, 0.02, 10], [4, 0.001, 0.2, 50]])
     weights = language_model.learn_weights(seen, 1e-4)
