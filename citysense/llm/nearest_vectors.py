@@ -26,6 +26,8 @@ SAMPLE_ROWS = 20_000
 ROUNDS = 12
 VISITED = 0.6
 BLOCK_ROWS = 8_192
+# Queries whose cosines with a block are worked out at once.
+BATCH = 256
 
 
 def codebook(points: np.ndarray, size: int = CENTROIDS, rounds: int = ROUNDS) -> np.ndarray:
@@ -109,12 +111,16 @@ def nearest_vectors(table: DataFrame, k: int = 5, visited: float = VISITED, quer
             out.append([{"first": i, "seconds": js} for i, js in seconds.items()])
         return pa.array(out, pa.list_(pa.struct([("first", pa.int32()), ("seconds", pa.list_(pa.int32()))])))
 
-    # Cells with the same first centroid lie together, in blocks of bounded size.
+    # Cells with the same first centroid lie together, in blocks of bounded size. They meet the
+    # queries in blocks too, as most queries visit most first centroids.
     size = F.element_at(F.array(*map(F.lit, blocks)), F.col("first") + 1)
-    left = indexed.withColumn("block", F.pmod(F.xxhash64("row"), size)).select("first", "block", "row", "vec_id", "values", "second")
-    right = (vectors.filter(F.col("vec_id") % query_step == 0).withColumn("to", F.explode(route("values")))
-             .select("row", "vec_id", "values", "to.*")
-             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), (size - 1).cast("long")))))
+    queries = vectors.filter(F.col("vec_id") % query_step == 0)
+    query_blocks = F.lit(max(1, -(-queries.count() // BLOCK_ROWS)))
+    met = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), (n - 1).cast("long")))
+    left = (indexed.withColumn("block", F.pmod(F.xxhash64("row"), size)).withColumn("query_block", met(query_blocks))
+            .select("first", "block", "query_block", "row", "vec_id", "values", "second"))
+    right = (queries.withColumn("to", F.explode(route("values"))).select("row", "vec_id", "values", "to.*")
+             .withColumn("query_block", F.pmod(F.xxhash64("row"), query_blocks)).withColumn("block", met(size)))
 
     def search(points: pa.Table, asked: pa.Table) -> pa.Table:
         out = {c: [] for c in ("query", "query_id", "row", "vec_id", "score")}
@@ -122,10 +128,12 @@ def nearest_vectors(table: DataFrame, k: int = 5, visited: float = VISITED, quer
             x, q = matrix(points), matrix(asked)
             ids, rows, second = (points[c].to_numpy() for c in ("vec_id", "row", "second"))
             lengths = np.sqrt((x * x).sum(axis=1))
-            rough = _unit(q) @ _unit(x).T
+            units, asked_units = _unit(x), _unit(q)
             for i, (row, vec_id, seconds) in enumerate(zip(*(asked[c].to_pylist() for c in ("row", "vec_id", "seconds")))):
+                if i % BATCH == 0:
+                    rough = asked_units[i:i + BATCH] @ units.T
                 there = np.flatnonzero(np.isin(second, seconds) & (rows != row))
-                near = rough[i, there]
+                near = rough[i % BATCH, there]
                 if len(there) > k:  # rounding can't hide a match from the exact ranking
                     there = there[near >= np.partition(near, -k)[-k] - 1e-9]
                 score = (x[there] * q[i]).sum(axis=1) / (lengths[there] * np.sqrt((q[i] * q[i]).sum()))
@@ -135,7 +143,7 @@ def nearest_vectors(table: DataFrame, k: int = 5, visited: float = VISITED, quer
         kinds = (pa.int64(),) * 4 + (pa.float64(),)
         return pa.table({c: pa.array(v, kind) for (c, v), kind in zip(out.items(), kinds)})
 
-    keys = ("first", "block")
+    keys = ("first", "block", "query_block")
     return best(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, MATCH.format("double")), k)
 
 

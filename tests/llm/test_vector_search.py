@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from citysense.llm import nearest_vectors, top_products
 
@@ -42,3 +43,19 @@ def test_full_visit_is_exact_and_default_finds_most(table, vectors):
     found = {(r["query_id"], r["vec_id"]) for r in nearest_vectors.nearest_vectors(table).collect()}
     assert len(found & {(q, x) for q, _, x in want}) >= 0.9 * len(want)
     assert nearest_vectors.nearest_vectors(table.filter("false")).count() == 0
+
+
+def test_queries_meet_candidates_in_bounded_blocks(table, vectors, monkeypatch):
+    apply = PandasCogroupedOps.applyInArrow
+
+    def bounded(self, search, schema):
+        def checked(points, asked):
+            assert len(asked) <= 100
+            return search(points, asked)
+        return apply(self, checked, schema)
+
+    nearest = lambda: sorted(map(tuple, nearest_vectors.nearest_vectors(table, visited=1, query_step=1).collect()))
+    want = nearest()
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", bounded)
+    monkeypatch.setattr(nearest_vectors, "BLOCK_ROWS", 50)
+    assert nearest() == want
