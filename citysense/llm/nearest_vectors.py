@@ -76,7 +76,7 @@ def nearest_vectors(table: DataFrame, k: int = 5, visited: float = VISITED, quer
 
     Vectors that are null, zero or hold null or non-finite components take no part. Of repeated
     rows, each is a query and a candidate of its own. All rows are indexed; ``visited`` is the
-    share of them that a query is compared with, and 1 makes the search exact."""
+    share of them that a query is compared with, ``k`` others at least, and 1 makes the search exact."""
     there = usable("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
     vectors = stored_vectors(table.filter(there), F.transform("embedding", lambda x: x.cast("double")), "cosine-vectors")
     sample = vectors.orderBy(F.xxhash64("row")).limit(SAMPLE_ROWS).select("values").toArrow()
@@ -97,7 +97,7 @@ def nearest_vectors(table: DataFrame, k: int = 5, visited: float = VISITED, quer
     for r in indexed.groupBy("first", "second").count().collect():
         counts[r["first"], r["second"]] = r["count"]
     blocks = [max(1, -(-int(n) // BLOCK_ROWS)) for n in counts.sum(axis=1)]
-    wanted = visited * counts.sum()
+    wanted = max(visited * counts.sum(), k + 1)  # the query is one of them
 
     @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("first", T.IntegerType()), T.StructField("seconds", T.ArrayType(T.IntegerType()))])))
     def route(values: pa.Array) -> pa.Array:

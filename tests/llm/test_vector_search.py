@@ -59,3 +59,8 @@ def test_queries_meet_candidates_in_bounded_blocks(table, vectors, monkeypatch):
     monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", bounded)
     monkeypatch.setattr(nearest_vectors, "BLOCK_ROWS", 50)
     assert nearest() == want
+
+
+def test_small_tables_give_all_neighbours(table):
+    few = table.filter("vec_id < 6")
+    assert len(nearest_vectors.nearest_vectors(few).collect()) == 5
