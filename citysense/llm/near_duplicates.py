@@ -189,13 +189,9 @@ def _pairs(left: str, right: str) -> list[Column]:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``, the
-    smallest id that links lead to, its own included.
-
-    Texts without words, null ones too, have no shingles and link with nothing. A text with
-    fewer than ``WORDS`` words has its whole sequence as its only shingle. Repeated rows stay.
-    Documents without an id take part, but never name a group of which others have one."""
+def _members(docs: DataFrame) -> DataFrame:
+    """Per document: ``doc_id``, ``example`` (hash of its text), ``n_shingles`` and the
+    ``component`` of linked sets that its own set is in."""
     spark = docs.sparkSession
     path = scratch_path(spark, "shingle-sets")
     profile = _profile(frequent_shingles(docs))
@@ -260,8 +256,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .select(*_pairs("key", "own_key")).distinct().join(near, ["a", "b"], "left_anti"))
     group = connected_components(first.union(_verified(docs, examples, rest)))
 
-    members = (sets.select("doc_id", F.col("n").alias("n_shingles"), "key").join(group.withColumnRenamed("node", "key"), "key", "left")
-               .withColumn("component", F.coalesce("component", "key")))
+    return (sets.select("doc_id", "example", F.col("n").alias("n_shingles"), "key").join(group.withColumnRenamed("node", "key"), "key", "left")
+            .withColumn("component", F.coalesce("component", "key")))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` (size of its set) and ``component_id``, the
+    smallest id that links lead to, its own included.
+
+    Texts without words, null ones too, have no shingles and link with nothing. A text with
+    fewer than ``WORDS`` words has its whole sequence as its only shingle. Repeated rows stay.
+    Documents without an id take part, but never name a group of which others have one."""
+    members = _members(docs)
     smallest = members.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return members.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -273,10 +279,16 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """One document of every group of near duplicates: the one whose id names the group.
-
-    Of repeated rows with that id, one stays. Documents without an id stay."""
-    kept = near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    columns = docs.columns
-    named = docs.filter("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*columns).union(docs.filter("doc_id is null").select(*columns))
+    """One document of every group of near duplicates: the one with the smallest id, if any has one.
+
+    Different texts under one id stay if their groups differ. Texts without words are in no group
+    and stay, but of those with the same id and text only one does."""
+    members = _members(docs)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "example")).alias("first")
+    kept = (members.filter("n_shingles > 0").groupBy("component").agg(first)
+            .select(F.col("first.doc_id").alias("_id"), F.col("first.example").alias("_kept"), F.lit(False).alias("_wordless"))
+            .union(members.filter("n_shingles = 0").select("doc_id", "example", F.lit(True)).distinct()))
+    own = F.when(F.col("_wordless") & F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return (docs.withColumn("_example", F.xxhash64("text"))
+            .join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_example") == F.col("_kept")))
+            .withColumn("_own", own).dropDuplicates(["doc_id", "_example", "_own"]).select(*docs.columns))

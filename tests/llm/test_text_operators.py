@@ -130,6 +130,17 @@ def test_repeats_equal_brute_force(docs, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_one_document_stays_of_every_group(spark):
+    # Made-up documents: copies without an id, and different texts under one id.
+    one, two, three = (" ".join(f"{w}{i}" for i in range(20)) for w in ("a", "b", "c"))
+    rows = [(None, one), (None, one), (None, one + " end"), (1, two), (1, three), (2, two), (None, two), (1, two), (None, ""), (None, ""), (3, None)]
+    kept = near_duplicates.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    named = [tuple(r) for r in kept if r["doc_id"] is not None]
+    unnamed = [r["text"] for r in kept if r["doc_id"] is None]
+    assert sorted(named, key=str) == sorted([(1, two), (1, three), (3, None)], key=str)
+    assert len(unnamed) == 3 and unnamed.count("") == 2
+
+
 def test_language_model_is_a_distribution_over_words(docs, empty):
     rows = language_model.likelihood(docs.select("doc_id", "text"), docs.select("doc_id", "text")).collect()
     assert len(rows) == len(ROWS)
