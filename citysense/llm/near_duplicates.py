@@ -8,7 +8,8 @@ intersection is at least ``SIMILARITY`` of their union. The join never compares
    set key and count as one from here on.
 2. Texts that share a prefix shingle are candidates if their lengths, and what follows the
    shared shingle, leave room for enough common shingles. Each set also has a signature of
-   512 parity bits: two sets differ in at least as many shingles as their signatures in bits.
+   512 parity bits, long ones a second with a bit or two for each shingle: two sets differ in at
+   least as many shingles as their signatures in bits.
 3. Every candidate pair is verified once, on the whole sets.
 
 Large groups of near copies would still give a pair for every two members. So neighbours by
@@ -41,6 +42,7 @@ SIMILARITY = (3, 4)
 # rare. The order only decides how many candidates there are, not which pairs link.
 KNOWN_SHINGLES = 500_000
 SIGNATURE = 8  # numbers of 64 bits
+LONG_SET = 512  # shingles from which a set has a second, longer signature, since the first one fills up
 COUNTED_AT_ONCE = 4_000_000
 # Neighbours that a text picks for the first round. All other candidates wait for the second.
 PICKED = 2
@@ -97,32 +99,45 @@ def _key(shingles: np.ndarray) -> int:
     return int(mix(total[:1] ^ mix(total[1:])).view(np.int64)[0])
 
 
+def _parity(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """For each of the bits, a power of two, whether an odd number of shingles falls on it. The two
+    halves of a signature, combined by exclusive or, are the signature of half as many bits."""
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profile(frequent: np.ndarray):
-    """Column function: each text's set key, set size and prefix."""
+    """Column function: each text's set key, set size, signatures and prefix. Of the texts of a batch
+    with equal sets, only the first has a prefix, so large groups of copies don't repeat it."""
     shared = SparkSession.active().sparkContext.broadcast(frequent)
     kind = T.StructType([T.StructField("key", T.LongType()), T.StructField("n", T.LongType()),
                          T.StructField("signature", T.ArrayType(T.LongType())),
+                         T.StructField("long_signature", T.ArrayType(T.LongType())),
                          T.StructField("prefix", T.ArrayType(T.LongType()))])
 
     @F.arrow_udf(kind)
     def profile(texts: pa.Array) -> pa.Array:
         by_value = np.argsort(shared.value)
         known = shared.value[by_value]
-        keys, sizes, signatures, prefixes = [], [], [], []
+        keys, sizes, signatures, long_signatures, prefixes, seen = [], [], [], [], [], set()
         for s in _sets(texts):
-            n = len(s)
-            keys.append(_key(s))
+            n, key = len(s), _key(s)
+            keys.append(key)
             sizes.append(n)
-            odd = np.bincount((s & np.uint64(64 * SIGNATURE - 1)).astype(np.int64), minlength=64 * SIGNATURE) & 1
-            signatures.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+            signatures.append(_parity(s, 64 * SIGNATURE))
+            long_signatures.append(_parity(s, 1 << n.bit_length()) if n >= LONG_SET else None)
+            if key in seen:
+                prefixes.append(None)
+                continue
+            seen.add(key)
             if len(known):
                 at = np.minimum(np.searchsorted(known, s), len(known) - 1)
                 common = known[at] == s
                 s = np.concatenate([s[~common], s[common][np.argsort(by_value[at[common]])]])
             prefixes.append(s[:n - -(-3 * n // 4) + 1 if n else 0].view(np.int64))
         return pa.StructArray.from_arrays(
-            [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.list_(pa.int64())),
-             pa.array(prefixes, pa.list_(pa.int64()))], names=["key", "n", "signature", "prefix"])
+            [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
+             *[pa.array(c, pa.list_(pa.int64())) for c in (signatures, long_signatures, prefixes)]], names=kind.names)
     return profile
 
 
@@ -144,6 +159,14 @@ def _alike(n: Column, m: Column, apart: Column) -> Column:
     return apart * 7 <= n + m
 
 
+def _long_bits_apart(signature: Column, other: Column) -> Column:
+    """The same for long signatures, the longer one halved if their lengths differ; null without one."""
+    half = lambda x: F.zip_with(F.slice(x, F.lit(1), F.size(x) / 2), F.slice(x, F.size(x) / 2 + 1, F.size(x) / 2), lambda p, q: p.bitwiseXOR(q))
+    fitted = lambda x, y: F.when(F.size(x) > F.size(y), half(x)).otherwise(x)
+    differing = F.zip_with(fitted(signature, other), fitted(other, signature), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+
+
 def _promising(n: Column, m: Column, apart: Column) -> Column:
     """Whether sets of these sizes probably link: shingles that fall on the same bit cancel out,
     so more of them differ than bits do."""
@@ -157,10 +180,21 @@ def _scouts(shingle: Column, n: Column) -> Column:
     return shingle.bitwiseAND((1 << 20) - 1) * n <= SCOUTS << 20
 
 
-def _verified(docs: DataFrame, examples: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of set keys ``a``, ``b`` whose sets are similar enough. ``examples`` has the hash
-    of one text for every key."""
+def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of set keys ``a``, ``b`` whose sets are similar enough."""
     spark = docs.sparkSession
+    examples = sets.filter("n > 0").groupBy("key").agg(F.min("example").alias("example"))
+    # Long texts share passages with many others. Their long signatures tell most of them apart.
+    path = scratch_path(spark, "possible-pairs")
+    pairs.write.parquet(path)
+    pairs = spark.read.parquet(path)
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    signed = (sets.filter(F.col("long_signature").isNotNull()).select("key", "n", "long_signature").join(keys, "key", "left_semi")
+              .groupBy("key").agg(F.first(F.struct("n", "long_signature")).alias("s")))
+    one, other = (signed.select(F.col("key").alias(side), F.col("s").alias(f"s_{side}")) for side in "ab")
+    apart = _long_bits_apart(F.col("s_a.long_signature"), F.col("s_b.long_signature"))
+    pairs = (pairs.join(one, "a", "left").join(other, "b", "left")
+             .filter(F.coalesce(_alike(F.col("s_a.n"), F.col("s_b.n"), apart), F.lit(True))).select("a", "b"))
     path = scratch_path(spark, "candidate-pairs")
     pairs.write.parquet(path)
     pairs = spark.read.parquet(path)
@@ -197,7 +231,6 @@ def _members(docs: DataFrame) -> DataFrame:
     profile = _profile(frequent_shingles(docs))
     docs.select("doc_id", F.xxhash64("text").alias("example"), profile("text").alias("p")).select("doc_id", "example", "p.*").write.parquet(path)
     sets = spark.read.parquet(path)
-    examples = sets.filter("n > 0").groupBy("key").agg(F.min("example").alias("example"))
 
     # Neighbours by length among the texts that share a prefix shingle. One row stays of each set.
     row = [F.col(c) for c in ("key", "n", "place")]
@@ -235,7 +268,7 @@ def _members(docs: DataFrame) -> DataFrame:
     path = scratch_path(spark, "first-pairs")
     near.withColumns(picks).filter(F.least(*picks) <= PICKED).select("a", "b").write.parquet(path)
     near = spark.read.parquet(path)
-    first = _verified(docs, examples, near)
+    first = _verified(docs, sets, near)
     group = connected_components(first)
 
     # What remains: texts of different groups that share a prefix shingle. In each list, every
@@ -254,7 +287,7 @@ def _members(docs: DataFrame) -> DataFrame:
             .filter(_room(*map(F.col, ("n", "own_n", "place", "own_place"))))
             .filter(_alike(F.col("n"), F.col("own_n"), _bits_apart(F.col("signature"), F.col("own_signature"))))
             .select(*_pairs("key", "own_key")).distinct().join(near, ["a", "b"], "left_anti"))
-    group = connected_components(first.union(_verified(docs, examples, rest)))
+    group = connected_components(first.union(_verified(docs, sets, rest)))
 
     return (sets.select("doc_id", "example", F.col("n").alias("n_shingles"), "key").join(group.withColumnRenamed("node", "key"), "key", "left")
             .withColumn("component", F.coalesce("component", "key")))
