@@ -34,7 +34,11 @@ def matrix(table: pa.Table, column: str = "values") -> np.ndarray:
 
 def best(matches: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` highest scores, ties to the smaller id, ranked from 1. The matches hold
-    at most ``k`` rows for a query and block of candidates."""
+    at most ``k`` rows for a query and block of candidates. They are written first: no search runs
+    twice, and callers may select or count columns without taking any from the search."""
+    path = scratch_path(matches.sparkSession, "matches")
+    matches.write.parquet(path)
+    matches = matches.sparkSession.read.parquet(path)
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row")
     ranked = matches.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -64,3 +64,11 @@ def test_queries_meet_candidates_in_bounded_blocks(table, vectors, monkeypatch):
 def test_small_tables_give_all_neighbours(table):
     few = table.filter("vec_id < 6")
     assert len(nearest_vectors.nearest_vectors(few).collect()) == 5
+
+
+@pytest.mark.parametrize("search", [top_products.top_products, nearest_vectors.nearest_vectors])
+def test_results_can_be_counted_and_selected(table, search):
+    found = search(table)
+    rows = found.collect()
+    assert found.count() == len(rows) == 45
+    assert sorted(r["vec_id"] for r in found.select("vec_id").collect()) == sorted(r["vec_id"] for r in rows)
