@@ -43,7 +43,7 @@ SIMILARITY = (3, 4)
 KNOWN_SHINGLES = 500_000
 SIGNATURE = 8  # numbers of 64 bits
 LONG_SET = 512  # shingles from which a set has a second, longer signature, since the first one fills up
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 1_000_000
 # Neighbours that a text picks for the first round. All other candidates wait for the second.
 PICKED = 2
 # Shingles of a text that look for these neighbours, on average; a quarter of them is in its prefix.
