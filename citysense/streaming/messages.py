@@ -1,7 +1,8 @@
 """Decoding the readings message log.
 
 Each message carries a JSON payload with sensor_id, sensor_type, ts (ISO time, Z),
-metric, value (a number or numeric text), unit, seq and sometimes a note. A message
+metric, value (a number or numeric text), unit, seq and sometimes a note or the device's
+position as lat and lon. A message
 is well-formed when the payload parses with those fields present, ts parses and
 the value is numeric.
 """
@@ -23,6 +24,7 @@ PAYLOAD_SCHEMA = T.StructType([
     T.StructField("ts", T.StringType()), T.StructField("metric", T.StringType()),
     T.StructField("value", T.StringType()), T.StructField("unit", T.StringType()),
     T.StructField("seq", T.LongType()), T.StructField("note", T.StringType()),
+    T.StructField("lat", T.StringType()), T.StructField("lon", T.StringType()),
 ])
 
 # ISO event-time formats of the payload (UTC, literal Z).
@@ -35,8 +37,8 @@ def parse_iso(col: Column) -> Column:
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add the payload fields, ``event_time`` (timestamp, for watermarks and windows),
-    ``timestamp`` (the same time without zone), the numeric ``reading`` and
-    ``well_formed``."""
+    ``timestamp`` (the same time without zone), the numeric ``reading``, the position
+    ``lat`` and ``lon``, and ``well_formed``."""
     p = F.from_json(F.col("value"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
     d = messages.withColumn("_p", p)
     event = parse_iso(F.col("_p.ts"))
@@ -45,7 +47,8 @@ def decode(messages: DataFrame) -> DataFrame:
         "msg_partition", "msg_offset", "topic", "msg_key", "value", "broker_time",
         F.col("_p.sensor_id").alias("sensor_id"), F.col("_p.sensor_type").alias("sensor_type"),
         F.col("_p.metric").alias("metric"), F.col("_p.unit").alias("unit"), F.col("_p.seq").alias("seq"),
-        event.alias("event_time"), reading.alias("reading"))
+        event.alias("event_time"), reading.alias("reading"),
+        *[F.col(f"_p.{c}").try_cast("double").alias(c) for c in ("lat", "lon")])
     ok = (F.col("sensor_id").isNotNull() & F.col("sensor_type").isNotNull() & F.col("metric").isNotNull()
           & F.col("event_time").isNotNull() & F.col("reading").isNotNull())
     return d.withColumn("well_formed", F.coalesce(ok, F.lit(False))).withColumn(

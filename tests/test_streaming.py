@@ -79,8 +79,13 @@ def test_windows_count_each_message_once(spark, tmp_path):
     p = sp.paths(str(tmp_path / "w"))
     sp.run(sp.start_clean_log(sp.read_log_stream(spark, log), p["clean"], p["clean_ckpt"]))
     sp.run(sp.start_window_partials(sp.read_clean_stream(spark, p["clean"]), p["partials"], p["partials_ckpt"]))
-    w = sp.window_aggregates(spark, p["partials"])
     clean = spark.read.parquet(p["clean"])
+    w = sp.window_aggregates(spark, p["partials"], clean)
+    # windows are emitted only once the watermark, an hour behind the last event, has passed their end
+    closed = sp.window_aggregates(spark, p["partials"])
+    last = clean.agg(F.max("timestamp")).first()[0]
+    assert 0 < closed.count() < w.count()
+    assert closed.agg(F.max("window_end")).first()[0] <= last - dt.timedelta(hours=1)
     # batch windows over exactly the messages the clean stage kept
     want = (clean.groupBy(F.window("event_time", "15 minutes", "5 minutes").alias("w"), "sensor_type", "metric")
             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("sensor_id").alias("k"), F.max("reading").alias("hi"))
@@ -91,3 +96,21 @@ def test_windows_count_each_message_once(spark, tmp_path):
     # a 15-minute window sliding by 5 minutes holds every message three times
     assert w.agg(F.sum("n_messages")).first()[0] == 3 * clean.count()
     assert clean.filter(F.col("msg_offset") == 25).count() == 0  # the redelivery
+
+
+def test_delivery_log_and_enriched_readings_survive_a_restart(spark, tmp_path):
+    rows = _log()
+    zones = spark.createDataFrame([("Z1", "Centre", "mixed", 0.0, 1.0, 0.0, 1.0), ("Z2", "East", "mixed", 0.0, 1.0, 1.0, 2.0)],
+                                  "zone_id string, zone_name string, zone_type string, lat_min double, lat_max double, lon_min double, lon_max double")
+    # made-up positions: on the edge of both zones, outside, and without a longitude
+    for i, place in enumerate([{"lat": 0.5, "lon": 1.0}, {"lat": 7, "lon": 7}, {"lat": 0.5, "lon": None}]):
+        rows[i] = (*rows[i][:4], json.dumps({**json.loads(rows[i][4]), **place}), rows[i][5])
+    log, p = str(tmp_path / "log"), sp.paths(str(tmp_path / "out"))
+    for part in (rows[20:], rows[:20]):  # the later messages arrive first
+        _write(spark, part, log)
+        sp.run(sp.start_delivery_log(sp.read_log_stream(spark, log), p["delivery"], p["delivery_ckpt"]))
+        sp.run(sp.start_enriched_readings(sp.read_log_stream(spark, log), zones, p["enriched"], p["enriched_ckpt"]))
+    assert [tuple(r)[2:] for r in sp.delivery_report(spark, p["delivery"]).collect()] == [(30, 2, 1, 1, 26)]
+    found = spark.read.parquet(p["enriched"])
+    assert sorted((r["msg_offset"], r["zone_id"] or "") for r in found.filter("msg_offset < 3").collect()) == [(0, "Z1"), (0, "Z2"), (1, ""), (2, "")]
+    assert found.count() == 29 and found.filter("not valid_value").count() == 0
