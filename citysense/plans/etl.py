@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citysense.functions.numeric import quality_score
@@ -117,7 +117,12 @@ def batch_etl_typed_facts(spark: SparkSession, data_dir: str, output_dir: str |
                  ("unknown_device", F.col("device_id").isNotNull() & F.col("_known").isNull())]
         for c, typ in TYPED[table].items():
             rules.append((f"overflow_{c}", F.col(c).isNotNull() & F.col(c).try_cast(typ).isNull()))
-        g = quality_gate(f, rules)
+        # The feed is read and checked once; what follows reads the checked rows.
+        observed = Observation(f"gate_{label}")
+        checked = scratch_path(spark, f"checked_{label}")
+        write_parquet(quality_gate(f, rules).drop("_known").observe(
+            observed, F.count(F.lit(1)).alias("input_rows"), F.count_if("accepted").alias("accepted_rows")), checked)
+        g = spark.read.parquet(checked)
         write_parquet(g.filter(~F.col("accepted")).select(
             F.lit(label).alias("feed"), "device_id", "timestamp", "failed_rules", "_order"),
             f"{base}/quarantine/{run}/{label}")
@@ -139,19 +144,12 @@ def batch_etl_typed_facts(spark: SparkSession, data_dir: str, output_dir: str |
             *[F.col(c).try_cast(TYPED[table][c]).alias(c) if c in TYPED[table] else F.col(c)
               for c in list(MEASURES[label]) + list(EXTRA_COLS.get(table, ())) if c not in (dev, "timestamp")],
             quality_score(missing, F.lit(len(checks)), outl).alias("quality_score"),
-            ts_literal(as_of).alias("created_at"), F.col("_order"))
-        typed = ts.dedupe_last(typed, [dev, "timestamp"], F.col("_order"))
-        upsert(spark, f"{base}/{label}", typed, [dev, "timestamp"], order_col="_order")
+            ts_literal(as_of).alias("created_at"), F.to_date("timestamp").alias("date_day"), F.col("_order"))
+        upsert(spark, f"{base}/{label}", typed, [dev, "timestamp"], order_col="_order", partition_by=["date_day"])
         stored = read_table(spark, f"{base}/{label}")
-        summaries.append(g.agg(F.count(F.lit(1)).alias("input_rows"),
-                               F.count_if("accepted").alias("accepted_rows"),
-                               F.count_if(~F.col("accepted")).alias("rejected_rows"))
-                         .withColumn("feed", F.lit(label))
-                         .join(stored.agg(F.count(F.lit(1)).alias("table_rows")).withColumn("feed", F.lit(label)),
-                               "feed"))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
+        counts = observed.get
+        summaries.append((label, counts["input_rows"], counts["accepted_rows"], counts["input_rows"] - counts["accepted_rows"], stored.count()))
+    out = spark.createDataFrame(summaries, "feed string, input_rows long, accepted_rows long, rejected_rows long, table_rows long").coalesce(1)
     write_parquet(out, f"{base}/summary/{run}")
     result = spark.read.parquet(f"{base}/summary/{run}")
     log = result.withColumns({"run_at": F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)),

@@ -11,9 +11,8 @@ import datetime as dt
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Observation
 
 from citysense.functions.numeric import quality_score, round_half_up
 from citysense.functions.timeparts import (
@@ -76,19 +75,112 @@ def fact_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return facts.withColumn("date_day", F.to_date("timestamp")), quarantine
 
 
+FACT_KEYS = ["sensor_id", "timestamp", "measurement_type"]
+
+
+def load_readings_fact(spark: SparkSession, data_dir: str, base: str) -> str:
+    """Upsert the feeds' readings into ``<base>/fact``, by date; returns the folder with this run's
+    rejected rows."""
+    facts, quarantine = fact_rows(spark, data_dir)
+    rejected = write_parquet(quarantine, f"{base}/quarantine/{run_folder()}")
+    upsert(spark, f"{base}/fact", facts, FACT_KEYS, partition_by=["date_day"])
+    return rejected
+
+
 def sensor_readings_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unify the four feeds into the long sensor_readings fact and upsert it, keyed by
     device, time and measure, into a date-partitioned versioned table; rejected rows
     go to a quarantine folder per run. Rerunning adds a run there and leaves the table
     unchanged."""
     base = _dir(spark, output_dir, "sensor_readings")
-    facts, quarantine = fact_rows(spark, data_dir)
-    write_parquet(quarantine, f"{base}/quarantine/{run_folder()}")
-    upsert(spark, f"{base}/fact", facts, ["sensor_id", "timestamp", "measurement_type"],
-           partition_by=["date_day"])
+    load_readings_fact(spark, data_dir, base)
     return read_table(spark, f"{base}/fact").select(*FACT_COLS)
 
 
+def _per_feed(spark: SparkSession, name: str, **counts: DataFrame) -> DataFrame:
+    """One row per feed. Each of ``counts`` has ``sensor_type`` and the number named like it;
+    feeds without rows there count 0."""
+    out = spark.createDataFrame([(label,) for label in FEED_LABEL.values()], f"{name} string")
+    for column, rows in counts.items():
+        out = out.join(rows.select(F.col("sensor_type").alias(name), column), name, "left")
+    return out.na.fill(0, list(counts))
+
+
+def _counted(rows: DataFrame, name: str, condition: Column | None = None) -> DataFrame:
+    return rows.groupBy("sensor_type").agg((F.count(F.lit(1)) if condition is None else F.count_if(condition)).alias(name))
+
+
+TOO_LARGE = "reason LIKE 'overflow:%'"
+
+
+def upsert_changes(before: DataFrame, after: DataFrame, keys: list[str] = FACT_KEYS) -> DataFrame:
+    """Rows of a table that were added, removed or changed between two of its versions, with
+    ``change``, the keys and all other values as structs ``before`` and ``after``."""
+    others = [c for c in before.columns if c not in keys]
+    old, new = (t.select(*keys, F.struct(*others).alias(name)) for t, name in ((before, "before"), (after, "after")))
+    change = (F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed")
+              .when(~F.col("before").eqNullSafe(F.col("after")), "changed"))
+    return old.join(new, keys, "full").withColumn("change", change).filter(F.col("change").isNotNull())
+
+
+def warehouse_upsert_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the readings fact twice from the same feeds and report, per feed, rows and rejected
+    rows after each load and what the second load added, removed or changed. An idempotent
+    upsert leaves these at 0. The differing rows are kept under ``changes`` with their values before
+    and after."""
+    base = _dir(spark, output_dir, "upsert_replay")
+    loads = []
+    for _ in range(2):
+        rejected = spark.read.parquet(load_readings_fact(spark, data_dir, base)).filter(f"NOT {TOO_LARGE}")
+        loads.append((read_table(spark, f"{base}/fact").select(*FACT_COLS), rejected))
+    (first, rejected_first), (second, rejected_second) = loads
+    write_parquet(upsert_changes(first, second), f"{base}/changes")
+    changes = spark.read.parquet(f"{base}/changes").withColumn("sensor_type", F.coalesce("after.sensor_type", "before.sensor_type"))
+    return _per_feed(
+        spark, "sensor_type", rows_first=_counted(first, "rows_first"), rows_second=_counted(second, "rows_second"),
+        **{f"rows_{c}": _counted(changes, f"rows_{c}", F.col("change") == c) for c in ("added", "removed", "changed")},
+        quarantined_first=_counted(rejected_first, "quarantined_first"), quarantined_second=_counted(rejected_second, "quarantined_second"))
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow every measured value from the feeds into the readings fact and both aggregate tables,
+    and tell per feed whether the counts balance: each value is in the fact, was too large for it,
+    or was replaced by a later one of the same device, time and measure; the aggregates count
+    all but the large ones."""
+    base = _dir(spark, output_dir, "reconciliation")
+    rejected = spark.read.parquet(load_readings_fact(spark, data_dir, base))
+    fact = read_table(spark, f"{base}/fact")
+    hourly, daily = warehouse_hourly_aggregates(spark, data_dir), warehouse_daily_aggregates(spark, data_dir)
+
+    t = Tables(spark, data_dir)
+    feeds = None
+    for table, label in FEED_LABEL.items():
+        rows = conformed_feed(t, table, with_order=False)
+        known = F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()
+        values = sum(F.when(known & F.col(m).isNotNull(), 1).otherwise(0) for m in MEASURES[label])
+        counts = rows.agg(F.count(F.lit(1)).alias("feed_rows"), F.coalesce(F.sum(values), F.lit(0)).alias("measure_values"))
+        counts = counts.withColumn("sensor_type", F.lit(label))
+        feeds = counts if feeds is None else feeds.unionByName(counts)
+
+    # Of the values with one key, all but the last in table order are replaced, whichever feed they are from.
+    labels = list(FEED_LABEL.values())
+    accepted = long_readings(t).filter(F.col("value").try_cast(VALUE_TYPE).isNotNull())
+    shared = (accepted.groupBy("device_id", "timestamp", "measurement_type")
+              .agg(F.max_by("sensor_type", "_order").alias("last"), *[F.count_if(F.col("sensor_type") == label).alias(label) for label in labels]))
+    replaced = shared.agg(*[F.sum(F.col(label) - (F.col("last") == label).cast("long")).alias(label) for label in labels])
+    replaced = replaced.unpivot([], labels, "sensor_type", "superseded_values")
+
+    total = lambda table, name: table.groupBy("sensor_type").agg(F.sum("count_readings").alias(name))
+    out = _per_feed(
+        spark, "feed", feed_rows=feeds, quarantined_rows=_counted(rejected, "quarantined_rows", F.expr(f"NOT {TOO_LARGE}")), measure_values=feeds,
+        rejected_values=_counted(rejected, "rejected_values", F.expr(TOO_LARGE)), superseded_values=replaced, fact_rows=_counted(fact, "fact_rows"),
+        hourly_readings=total(hourly, "hourly_readings"), daily_readings=total(daily, "daily_readings"))
+    accepted_values = F.col("measure_values") - F.col("rejected_values")
+    balanced = ((accepted_values == F.col("superseded_values") + F.col("fact_rows"))
+                & (F.col("hourly_readings") == accepted_values) & (F.col("daily_readings") == accepted_values))
+    return out.withColumn("balanced", balanced)
+
+
 def _long_sql(complete: bool = True) -> str:
     parts = []
     specs = {

@@ -48,3 +48,25 @@ def test_readings_fact_rerun_changes_nothing(spark, tmp_path):
     assert a == b and len(a) > 0
     q = spark.read.parquet(f"{out}/quarantine")
     assert q.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_second_load_changes_nothing_and_counts_balance(spark):
+    odd = folder("odd")
+    replay = {r["sensor_type"]: r for r in warehouse.warehouse_upsert_replay(spark, odd).collect()}
+    balance = {r["feed"]: r for r in warehouse.warehouse_reconciliation(spark, odd).collect()}
+    feed_rows = {"traffic": "traffic_feed", "air_quality": "air_feed", "weather": "weather_feed", "energy": "energy_feed"}
+    for feed, table in feed_rows.items():
+        r, b = replay[feed], balance[feed]
+        assert r.rows_first == r.rows_second == b.fact_rows > 0
+        assert r.rows_added == r.rows_removed == r.rows_changed == 0
+        assert r.quarantined_first == r.quarantined_second == b.quarantined_rows > 0
+        assert b.feed_rows == spark.read.parquet(f"{odd}/{table}.parquet").count()
+        assert b.balanced and b.superseded_values > 0
+
+
+def test_changes_between_versions(spark):
+    row = lambda i, v: (f"s{i}", "traffic", None, "avg_speed", v)
+    kind = "sensor_id string, sensor_type string, timestamp timestamp_ntz, measurement_type string, value double"
+    table = lambda rows: spark.createDataFrame(rows, kind).withColumn("timestamp", F.lit("2025-03-01").cast("timestamp_ntz"))
+    found = warehouse.upsert_changes(table([row(1, 1.0), row(2, None), row(3, 3.0)]), table([row(2, None), row(3, 4.0), row(4, 1.0)]))
+    assert sorted((r.sensor_id, r.change) for r in found.collect()) == [("s1", "removed"), ("s3", "changed"), ("s4", "added")]

@@ -134,6 +134,21 @@ def test_upsert_is_idempotent_and_latest_wins(spark, tmp_path):
     assert first == again == [("a", 1, 9.0), ("b", 1, 2.0), ("c", 1, 3.0)]
 
 
+def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
+    kind, path = "k string, t int, v double, day date", str(tmp_path / "tbl")
+    days = [dt.date(2025, 3, d) for d in (1, 2, 3)] + [None]
+    upsert(spark, path, spark.createDataFrame([("a", i, 1.0, d) for i, d in enumerate(days)], kind), ["k", "t"], partition_by=["day"])
+    files = lambda: {r["day"]: r["f"] for r in read_table(spark, path).select("day", F.input_file_name().alias("f")).collect()}
+    before, old = files(), read_table(spark, path)
+    written = upsert(spark, path, spark.createDataFrame([("a", 1, 5.0, days[1]), ("b", 1, 6.0, days[1])], kind), ["k", "t"], partition_by=["day"])
+    after = files()
+    assert written == ["day=2025-03-02"]
+    assert {d for d in days if before[d] != after[d]} == {days[1]}
+    assert sorted(r["v"] for r in read_table(spark, path).collect()) == [1.0, 1.0, 1.0, 5.0, 6.0]
+    assert [r["v"] for r in old.collect()] == [1.0] * 4  # readers of the old version aren't disturbed
+    assert upsert(spark, path, spark.createDataFrame([], kind), ["k", "t"], partition_by=["day"]) == []
+
+
 def test_hash_sample_does_not_depend_on_partitioning(spark):
     rows = [(f"s{i % 7}", T0 + dt.timedelta(minutes=i)) for i in range(2000)] + [(None, None)] * 3
     df = spark.createDataFrame(rows, "sensor_id string, timestamp timestamp_ntz")
