@@ -32,20 +32,22 @@ def cell_of(col, size_deg: float) -> Column:
     return F.floor(_c(col) / F.lit(size_deg)).cast("long")
 
 
-# Degrees, minutes and seconds with a hemisphere letter, e.g. 51°12'30.5"N.
-DMS_PATTERN = r"^\s*(\d{1,3})[°d\s]\s*(\d{1,2})['m\s]\s*(\d{1,2}(?:\.\d+)?)[\"s]?\s*([NSEWnsew])\s*$"
-
-
-def to_decimal_degrees(col, max_abs: float) -> Column:
-    """Coordinates in decimal degrees from decimal text or degrees-minutes-seconds text;
-    values outside [-max_abs, max_abs] or unparseable text give null."""
-    c = _c(col).cast("string")
-    plain = F.trim(c).try_cast("double")
-    d = F.regexp_extract(c, DMS_PATTERN, 1).try_cast("double")
-    m = F.regexp_extract(c, DMS_PATTERN, 2).try_cast("double")
-    s = F.regexp_extract(c, DMS_PATTERN, 3).try_cast("double")
-    hemi = F.upper(F.regexp_extract(c, DMS_PATTERN, 4))
-    dms = (d + m / 60.0 + s / 3600.0) * F.when(hemi.isin("S", "W"), -1.0).otherwise(1.0)
-    dms = F.when((m < 60) & (s < 60), dms)
-    value = F.coalesce(plain, F.when(hemi != "", dms))
-    return F.when(F.abs(value) <= max_abs, value)
+# A decimal number, or whole degrees, whole minutes and decimal seconds with marks, colons or spaces
+# between them, after a minus sign or before a letter for the direction.
+COORDINATE = (r"^\s*(-?)(?:(\d+(?:\.\d+)?)|(\d+)(?:°\s*|:|\s+)(\d+)(?:['′]\s*|:|\s+)(\d+(?:\.\d+)?)[\"″]?)"
+              r"\s*([NSEWnsew]?)\s*$")
+LATITUDE, LONGITUDE = (90.0, "N", "S"), (180.0, "E", "W")
+
+
+def to_decimal_degrees(col, axis: tuple[float, str, str]) -> Column:
+    """Decimal degrees from coordinate text, south and west negative. ``axis`` is LATITUDE or LONGITUDE.
+
+    Null for other text, for values out of range, minutes or seconds of 60 or more, the other axis's
+    letter, and a minus sign together with a letter."""
+    largest, positive, negative = axis
+    text = _c(col).cast("string")
+    sign, plain, degrees, minutes, seconds, letter = (F.regexp_extract(text, COORDINATE, i) for i in range(1, 7))
+    letter, (d, m, s) = F.upper(letter), (x.try_cast("double") for x in (degrees, minutes, seconds))
+    value = F.coalesce(plain.try_cast("double"), F.when((m < 60) & (s < 60), d + m / 60 + s / 3600))
+    fits = (value <= largest) & letter.isin("", positive, negative) & ((sign == "") | (letter == ""))
+    return F.when(fits, F.when((sign == "-") | (letter == negative), -value).otherwise(value))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citysense.operators.quantiles import exact_quantiles
+
 
 def visible_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if not c.startswith("_")]
@@ -94,14 +96,10 @@ def category_cardinality(long: DataFrame) -> DataFrame:
 
 def histograms(long: DataFrame, keys: Sequence[str] = ("feed", "column_name"),
                buckets: int = 10) -> DataFrame:
-    """Quartiles (linear interpolation) and an equal-width histogram per key.
-
-    The exact percentile keeps a value -> count map per group, so its memory is
-    bounded by distinct values, not rows."""
+    """Quartiles (linear interpolation) and an equal-width histogram per key."""
     vals = long.filter(F.col("value").isNotNull())
-    stats = vals.groupBy(*keys).agg(
-        F.min("value").alias("_lo"), F.max("value").alias("_hi"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    quartiles = exact_quantiles(vals, keys, "value", [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q")
+    stats = vals.groupBy(*keys).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi")).join(quartiles, list(keys))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("value") - F.col("_lo")) / width).cast("int") + 1, F.lit(buckets)))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citysense.functions.geo import LATITUDE, LONGITUDE, to_decimal_degrees
 from citysense.functions.timeparts import KNOWN_FORMATS, parse_timestamp
 
 
@@ -184,12 +185,11 @@ def standardize_units(df: DataFrame, measure_col: str, value_col: str,
     return df.withColumn(value_col, value).withColumn("unit", unit)
 
 
-def standardize_coordinates(df: DataFrame, lat_col: str = "location_lat",
-                            lon_col: str = "location_lon") -> DataFrame:
-    """Positions to decimal degrees (plain numbers or degrees-minutes-seconds text);
-    out-of-range values become null."""
-    from citysense.functions.geo import to_decimal_degrees
-    return df.withColumns({lat_col: to_decimal_degrees(lat_col, 90.0), lon_col: to_decimal_degrees(lon_col, 180.0)})
+def standardize_coordinates(df: DataFrame, latitude: str = "latitude_text",
+                            longitude: str = "longitude_text") -> DataFrame:
+    """Add ``latitude`` and ``longitude`` in decimal degrees, each from its own text; null where
+    the text is no valid coordinate of its axis."""
+    return df.withColumns({"latitude": to_decimal_degrees(latitude, LATITUDE), "longitude": to_decimal_degrees(longitude, LONGITUDE)})
 
 
 def hash_sample(df: DataFrame, key_cols: Sequence[Column], fraction: float) -> DataFrame:

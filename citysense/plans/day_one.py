@@ -17,13 +17,14 @@ from citysense.functions.timeparts import parse_timestamp, time_parts
 from citysense.operators import profile as prof
 from citysense.operators.joins import bounded_broadcast
 from citysense.operators.quality import (
-    ENERGY_RULES, WEATHER_RULES, cap_values, domain_rules, hash_sample, schema_mismatches,
-    schema_validation, traffic_flags)
+    ENERGY_RULES, WEATHER_RULES, air_quality_flags, cap_values, domain_rules, hash_sample, schema_mismatches,
+    schema_validation, standardize_coordinates, traffic_flags)
 from citysense.operators.zones import map_to_zones
 from citysense.sources import schemas
+from citysense.sources.readers import read_exact, read_with_schema, write_exact
 from citysense.sources.sinks import write_partitioned
-from citysense.sources.tables import FEED_LABEL, Tables
-from citysense.session import scratch_path
+from citysense.sources.tables import FEED_LABEL, Tables, table_path
+from citysense.session import prepare, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -144,6 +145,28 @@ def air_timestamp_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
                     *[v.alias(k) for k, v in time_parts("timestamp").items()])
 
 
+def zoned_air_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The air feed with parsed times and their parts, every containing zone and validity flags,
+    written by year and month like the traffic feed. Returns the stored table."""
+    rows = (parsed_air(spark, data_dir).select(*schemas.AIR_QUALITY.fieldNames()).withColumns(time_parts("timestamp"))
+            .transform(lambda d: map_to_zones(d, Tables(spark, data_dir).zones(), mode="all")).transform(air_quality_flags))
+    out = output_dir or scratch_path(spark, "zoned_air")
+    write_partitioned(rows, out, ["year", "month"])
+    return spark.read.parquet(out).select(*rows.columns)
+
+
+ZONED_AIR_FLAGS_SQL = f"""
+SELECT sensor_id, ts AS timestamp, location_lat, location_lon, pm25, pm10, no2, co, temperature, humidity,
+       CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day,
+       CAST(hour(ts) AS INTEGER) AS hour, CAST(dayofweek(ts) + 1 AS INTEGER) AS day_of_week,
+       COALESCE(dayofweek(ts) IN (0, 6), false) AS is_weekend, zone_id, zone_name, zone_type,
+       sensor_id IS NULL AS has_missing_values, COALESCE(pm25 BETWEEN 0 AND 500, false) AS valid_pm25,
+       COALESCE(temperature BETWEEN -50 AND 50, false) AS valid_temperature
+FROM (SELECT *, {AIR_TS_SQL} AS ts FROM air_feed)
+LEFT JOIN city_zones ON location_lat BETWEEN lat_min AND lat_max AND location_lon BETWEEN lon_min AND lon_max
+"""
+
+
 AIR_TIMESTAMP_PARSING_SQL = f"""
 SELECT sensor_id, timestamp AS timestamp_text, ts AS timestamp, pm25,
        CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
@@ -157,15 +180,15 @@ FROM (SELECT *, {AIR_TS_SQL} AS ts FROM air_feed)
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, missing values and duplicates per dataset and column.
 
-    Each raw table is compared with its declared schema first; mismatches (the
-    air feed's text times, the energy feed's text voltage) are reported by
-    ``schema_validation_report`` and profiling runs on the data as stored."""
-    t = Tables(spark, data_dir)
+    Each dataset is read under its declared raw schema. Columns that don't have the expected
+    type yet (the air feed's text times, the energy feed's text voltage) are logged before
+    profiling; ``schema_validation_report`` has the details."""
+    prepare(spark)
     names = {"traffic": "traffic_feed", "air_quality": "air_feed", "weather": "weather_feed",
              "energy": "energy_feed", "zones": "city_zones"}
     parts = []
     for dataset, table in names.items():
-        df = t(table)
+        df = read_with_schema(spark, table_path(data_dir, table), schemas.RAW[dataset], "parquet")
         mismatched = schema_mismatches(df, schemas.EXPECTED[dataset])
         if mismatched:
             log.warning("%s: columns differ from the declared schema: %s", dataset, mismatched)
@@ -177,6 +200,32 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       "duplicate_rows")
 
 
+def row_differences(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row: ``rows_missing``, rows of ``left`` without a partner in ``right``, and ``rows_extra``, the
+    reverse. Repeated rows need as many partners; nulls equal nulls and NaN equals NaN."""
+    both = left.withColumn("_surplus", F.lit(1)).union(right.withColumn("_surplus", F.lit(-1)))
+    surplus = both.groupBy(*[F.col(f"`{c}`") for c in left.columns]).agg(F.sum("_surplus").alias("_surplus"))
+    total = lambda x: F.coalesce(F.sum(F.greatest(x, F.lit(0))), F.lit(0))
+    return surplus.agg(total(F.col("_surplus")).alias("rows_missing"), total(-F.col("_surplus")).alias("rows_extra"))
+
+
+def feed_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check the raw-format readers: write every feed as CSV and as JSON, read the files under the
+    declared schema and count the rows that did not come back exactly."""
+    t, base, out = Tables(spark, data_dir), output_dir or scratch_path(spark, "round_trip"), None
+    for table, label in FEED_LABEL.items():
+        stored = t(table)
+        for file_format in ("csv", "json"):
+            path = write_exact(stored, f"{base}/{label}.{file_format}", file_format)
+            back = read_exact(spark, path, schemas.RAW[label], file_format)
+            counts = [df.agg(F.count(F.lit(1)).alias(name)) for df, name in ((stored, "rows_stored"), (back, "rows_read"))]
+            row = counts[0].crossJoin(counts[1]).crossJoin(row_differences(stored, back))  # three single rows
+            row = row.select(F.lit(label).alias("feed"), F.lit(file_format).alias("format"), "*",
+                             ((F.col("rows_missing") == 0) & (F.col("rows_extra") == 0)).alias("lossless"))
+            out = row if out is None else out.unionByName(row)
+    return out
+
+
 def numeric_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     parts = [prof.numeric_summary(t(name), name) for name in FEED_LABEL]
@@ -211,6 +260,12 @@ FROM energy_feed
 """
 
 
+def standardized_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device positions as technicians wrote them, in decimal degrees."""
+    reports = Tables(spark, data_dir)("position_reports")
+    return standardize_coordinates(reports).select("report_id", "sensor_id", "latitude", "longitude")
+
+
 def broadcast_zone_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     roads = bounded_broadcast(t.road_classes().select("road_type", "capacity_per_hour", "speed_limit_kmh"))

@@ -174,7 +174,7 @@ def missing_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir).traffic().filter(F.col("sensor_id").isNotNull())
     rates = t.groupBy("sensor_id").agg(
         (F.count_if(F.col("avg_speed").isNull()) / F.count(F.lit(1))).alias("missing_rate"))
-    obs = t.filter(F.col("avg_speed").isNotNull() & F.col("timestamp").isNotNull()).select("sensor_id", "timestamp")
+    obs = t.filter(F.col("avg_speed").isNotNull() & valid_time("timestamp")).select("sensor_id", "timestamp")
     iv = with_previous(obs, ["sensor_id"], [F.col("timestamp")], time_block("timestamp"),
                        ["timestamp"], prefix="prev_")
     gaps = iv.groupBy("sensor_id").agg(
@@ -192,7 +192,7 @@ MISSING_STRATEGY_SQL = """
 WITH r AS (SELECT sensor_id, count(*) FILTER (WHERE avg_speed IS NULL)::DOUBLE / count(*) AS missing_rate
            FROM traffic_feed WHERE sensor_id IS NOT NULL GROUP BY 1),
 o AS (SELECT sensor_id, timestamp, lag(timestamp) OVER (PARTITION BY sensor_id ORDER BY timestamp) AS p
-      FROM traffic_feed WHERE sensor_id IS NOT NULL AND avg_speed IS NOT NULL AND timestamp IS NOT NULL),
+      FROM traffic_feed WHERE sensor_id IS NOT NULL AND avg_speed IS NOT NULL AND timestamp >= TIMESTAMP '2000-01-01'),
 g AS (SELECT sensor_id, max(epoch(timestamp) - epoch(p)) / 60.0 AS longest_gap_minutes FROM o GROUP BY 1),
 j AS (SELECT r.sensor_id, missing_rate, longest_gap_minutes,
              CASE WHEN missing_rate = 0 THEN 'none'

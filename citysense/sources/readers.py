@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -35,6 +36,45 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return r.json(path)
 
 
+# Written text must come back exactly. CSV has no null and no safe line break, so text is escaped:
+# each of these characters becomes a backslash and a letter, and a null becomes \\N.
+ESCAPES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+EXACT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+EXACT_CSV = EXACT | {"header": True, "quoteAll": True, "escape": '"', "nullValue": "\\N",
+                     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _each_text(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+                       for f in df.schema])
+
+
+def write_exact(df: DataFrame, path: str, file_format: str) -> str:
+    """CSV or JSON files that ``read_exact`` turns back into the same rows. Every record is one
+    line, so large files can still be split among tasks."""
+    if file_format == "json":
+        df.write.options(**EXACT, ignoreNullFields=False).json(path)
+    else:
+        def escaped(text):
+            for plain, code in ESCAPES:
+                text = F.replace(text, F.lit(plain), F.lit(code))
+            return text
+        _each_text(df, escaped).write.options(**EXACT_CSV).csv(path)
+    return path
+
+
+def read_exact(spark: SparkSession, path: str, schema: T.StructType, file_format: str) -> DataFrame:
+    """Files of ``write_exact`` under their declared schema."""
+    if file_format == "json":
+        return spark.read.schema(schema).options(**EXACT).json(path)
+
+    def unescaped(text):
+        for plain, code in reversed(ESCAPES):
+            text = F.replace(text, F.lit(code), F.lit(plain))
+        return text
+    return _each_text(spark.read.schema(schema).options(**EXACT_CSV).csv(path), unescaped)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -42,6 +42,16 @@ EXPECTED = {
     "zones": ZONES,
 }
 
+
+
+def _as_text(schema: T.StructType, column: str) -> T.StructType:
+    return T.StructType([T.StructField(f.name, S if f.name == column else f.dataType) for f in schema])
+
+
+# Schemas under which the raw datasets are read: as the devices send them, with the air
+# feed's times and the energy feed's voltages still text.
+RAW = EXPECTED | {"air_quality": _as_text(AIR_QUALITY, "timestamp"), "energy": _as_text(ENERGY, "voltage")}
+
 # Numeric measures of each feed (voltage arrives as text and is converted).
 MEASURES = {
     "traffic": ("vehicle_count", "avg_speed"),

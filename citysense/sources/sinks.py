@@ -56,13 +56,24 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str],
     return path
 
 
+TARGET_FILE_BYTES = 256 << 20
+
+
+def files_for(df: DataFrame, file_bytes: int = TARGET_FILE_BYTES, file_records: int = 2_000_000) -> int:
+    """How many files of about this size the table needs, by the size of the files it is read from,
+    or by its rows if it doesn't come from files."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= 1 << 60:  # not known
+        return max(1, -(-df.count() // file_records))
+    return max(1, -(-size // file_bytes))
+
+
 def compact_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
                       target_files: int | None = None, max_records_per_file: int = 2_000_000) -> str:
     """Rewrite a table compacted and clustered: rows range-partitioned and sorted by
     ``cluster_by`` so Parquet min/max statistics prune scans on those columns, with
-    a bounded number of records per file and no small files."""
-    spark = df.sparkSession
-    n = target_files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    as many files as the table's size needs and a bounded number of records in each."""
+    n = target_files or files_for(df)
     (df.repartitionByRange(n, *[F.col(c) for c in cluster_by])
      .sortWithinPartitions(*cluster_by)
      .write.mode("errorifexists")

@@ -1,13 +1,16 @@
 """Round trips through the raw formats and the table maintenance writers."""
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from citysense.functions.geo import to_decimal_degrees
+from citysense.functions.geo import LATITUDE, LONGITUDE, to_decimal_degrees
+from citysense.plans.day_one import row_differences
 from citysense.sources import schemas
-from citysense.sources.readers import read_csv, read_json, read_with_schema, write_csv
-from citysense.sources.sinks import compact_clustered, delete_expired_partitions, overwrite_partitions
+from citysense.sources.readers import read_csv, read_exact, read_json, read_with_schema, write_csv, write_exact
+from citysense.sources.sinks import compact_clustered, delete_expired_partitions, files_for, overwrite_partitions
 from citysense.sources.tables import Tables
 from conftest import folder
 
@@ -62,8 +65,37 @@ def test_compaction_keeps_rows_and_sorts_files(spark, tmp_path):
 
 def test_coordinates_to_decimal_degrees(spark):
     # made-up coordinate texts
-    rows = [("51.2",), ("51°12'30\"N",), ("4°25'00\"W",), ("95.0",), ("junk",), (None,)]
-    df = spark.createDataFrame(rows, "t string")
-    got = [r.d for r in df.select(to_decimal_degrees("t", 90.0).alias("d")).collect()]
-    assert got[0] == 51.2 and abs(got[1] - 51.208333) < 1e-6 and abs(got[2] + 4.416667) < 1e-6
-    assert got[3:] == [None, None, None]
+    place = 51 + 13 / 60 + 40.75 / 3600
+    latitudes = {"51.230671": 51.230671, " 51.230671 N ": 51.230671, "51.23067n": 51.23067, "51.5S": -51.5, "-51.5": -51.5, "90": 90.0, "51 N": 51.0,
+                 "51°13'40.75\"N": place, "51° 13′ 40.75″ N": place, "51 13 40.75 n": place, "51:13:40.75": place, "-51:13:40.75": -place,
+                 "51°30'00\"N": 51.5, "51°13'40.75\" s": -place, "0 0 0": 0.0}
+    rejected = ["-51.5 S", "51.5 E", "90.0001", "90:00:01", "51:60:00", "51:10:60", "51.5:10:10", "51:10.5:10", "51:13", "4,3712", "n/a", "", " ", None,
+                "51.5 N 4", "+51.5", "51.", ".5", "1e1", "NaN", "51°"]
+    texts = [*latitudes, *rejected]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.d for r in df.select("i", to_decimal_degrees("t", LATITUDE).alias("d")).orderBy("i").collect()]
+    assert got[len(latitudes):] == [None] * len(rejected)
+    assert all(abs(g - w) < 1e-12 for g, w in zip(got, latitudes.values()))
+    longitudes = spark.createDataFrame([("179:59:59.9W",), ("181",), ("4 N",)], "t string")
+    assert [r.d and round(r.d, 4) for r in longitudes.select(to_decimal_degrees("t", LONGITUDE).alias("d")).collect()] == [-180.0, None, None]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_text_formats_are_lossless(spark, tmp_path, file_format):
+    # deliberately awkward values, made up for the test
+    texts = [None, "", " ", " a ", "a,b", '"', '\\"', "\\", "\\N", "\\n", "\n", "\r\n", "\r", "a\\\nb", "'", "é 你 \u2028", "null", "NaN", "#x", "\t"]
+    numbers = [None, 0.1 + 0.2, float("nan"), float("inf"), -1e-300, 5e-324, 1.7976931348623157e308]
+    times = [None, dt.datetime(1970, 1, 1), dt.datetime(2025, 3, 1, 1, 2, 3, 456789)]
+    rows = [(t, numbers[i % 7], times[i % 3], i if i % 4 else None) for i, t in enumerate(texts * 2)] + [(None,) * 4] * 3
+    df = spark.createDataFrame(rows, "t string, d double, at timestamp_ntz, n int")
+    path = write_exact(df, str(tmp_path / "out"), file_format)
+    back = read_exact(spark, path, df.schema, file_format)
+    assert back.count() == len(rows)
+    assert tuple(row_differences(df, back).first()) == (0, 0)
+    assert tuple(row_differences(df, back.filter("n is not null or t is not null").union(df.limit(2))).first()) == (4, 1)
+
+
+def test_file_count_follows_the_size(spark):
+    traffic = Tables(spark, folder("sf0.001")).traffic()
+    assert files_for(traffic) == 1 and files_for(traffic, file_bytes=10_000) > 3
+    assert files_for(spark.createDataFrame([(1,)] * 10, "a int").rdd.toDF(), file_records=4) == 3
