@@ -7,8 +7,11 @@ per-block summary (one row per device and block) carries the state across block
 boundaries: the last row of the previous non-empty block, the last non-null value
 seen so far, or the running total. The result equals a per-device window.
 
+Blocks start as stretches of time. Where one has more than ``BLOCK_ROWS`` rows, it is divided
+further, so a task's share doesn't grow with the busiest device.
+
 ``keys`` must be non-null. ``order`` is a list of Columns that totally orders rows
-within a device (time first, then a tie-breaker such as table order).
+within a device (a timestamp first, then a tie-breaker such as table order).
 """
 
 from __future__ import annotations
@@ -27,6 +30,20 @@ def time_block(ts, seconds: int = DEFAULT_BLOCK_SECONDS) -> Column:
     return F.floor(epoch_seconds(ts) / F.lit(float(seconds))).cast("long")
 
 
+BLOCK_ROWS = 1_000_000
+
+
+def _in_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column) -> DataFrame:
+    """Add ``_blk``: the block, and the part of it if it has too many rows."""
+    d, at = df.withColumn("_blk", block), epoch_seconds(order[0])
+    large = (d.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_rows"), F.min(at).alias("_from"), F.max(at).alias("_to"))
+             .filter(F.col("_rows") > BLOCK_ROWS))
+    part = F.floor(F.try_divide(at - F.col("_from"), F.col("_to") - F.col("_from")) * F.ceil(F.col("_rows") / BLOCK_ROWS))
+    # One row for every BLOCK_ROWS rows at most, so it can be broadcast however large the feed is.
+    return (d.join(F.broadcast(large), [*keys, "_blk"], "left")
+            .withColumn("_blk", F.struct("_blk", F.coalesce(part, F.lit(0)).alias("part"))).select(*df.columns, "_blk"))
+
+
 def _ordered(order: Sequence[Column], reverse: bool) -> list[Column]:
     return [o.desc() if reverse else o.asc() for o in order]
 
@@ -37,12 +54,12 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], b
     same device (the following row when ``reverse``)."""
     keys = list(keys)
     payload = F.struct(*[F.col(c).alias(c) for c in cols])
-    d = df.withColumn("_blk", block)
+    blocked = _in_blocks(df, keys, order, block)
     w = Window.partitionBy(*keys, "_blk").orderBy(*_ordered(order, reverse))
-    d = d.withColumn("_prev", F.lag(payload).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    d = blocked.withColumn("_prev", F.lag(payload).over(w)).withColumn("_first", F.row_number().over(w) == 1)
     ordk = F.struct(*order)
     pick = F.min_by if reverse else F.max_by
-    last = (df.withColumn("_blk", block).groupBy(*keys, "_blk")
+    last = (blocked.groupBy(*keys, "_blk")
             .agg(pick(payload, ordk).alias("_last")))
     wb = Window.partitionBy(*keys).orderBy(F.col("_blk").desc() if reverse else F.col("_blk").asc())
     carry = last.select(*keys, "_blk", F.lag("_last").over(wb).alias("_carry"))
@@ -57,7 +74,7 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bloc
     """``out_col`` = the latest non-null ``payload`` at an earlier row of the same device
     (at or before the current row with ``include_current``; later rows when ``reverse``)."""
     keys = list(keys)
-    d = df.withColumn("_blk", block).withColumn("_pay", payload)
+    d = _in_blocks(df, keys, order, block).withColumn("_pay", payload)
     w = (Window.partitionBy(*keys, "_blk").orderBy(*_ordered(order, reverse))
          .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
     ordk = F.struct(*order)
@@ -71,6 +88,27 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bloc
     return out.withColumn(out_col, F.coalesce(F.col("_in"), F.col("_carry"))).select(*df.columns, out_col)
 
 
+def nearest_values(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column, payload: Column,
+                   before: str, after: str) -> DataFrame:
+    """Add the latest non-null ``payload`` before each row and the earliest one after it.
+
+    Both directions share one exchange of the rows: they are sorted forwards and backwards within
+    their block, and one summary row per block brings the values from outside."""
+    keys = list(keys)
+    d = _in_blocks(df, keys, order, block).withColumn("_pay", payload)
+    sides = {before: False, after: True}
+    past = (Window.unboundedPreceding, -1)
+    inside = {f"_in_{side}": F.last("_pay", ignorenulls=True).over(
+        Window.partitionBy(*keys, "_blk").orderBy(*_ordered(order, reverse)).rowsBetween(*past)) for side, reverse in sides.items()}
+    place = F.when(F.col("_pay").isNotNull(), F.struct(*order))
+    ends = d.groupBy(*keys, "_blk").agg(F.max_by("_pay", place).alias(before), F.min_by("_pay", place).alias(after))
+    outside = {f"_out_{side}": F.last(side, ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy(F.col("_blk").desc() if reverse else F.col("_blk").asc()).rowsBetween(*past))
+        for side, reverse in sides.items()}
+    return (d.withColumns(inside).join(ends.withColumns(outside).drop(before, after), [*keys, "_blk"], "left")
+            .select(*df.columns, *[F.coalesce(f"_in_{side}", f"_out_{side}").alias(side) for side in sides]))
+
+
 def runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
          value_col: str, ts_col: str, member: Column | None = None,
          extra_aggs: Sequence[Column] = ()) -> DataFrame:
@@ -92,7 +130,7 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Col
         both = a["m"] & b["m"]
         return both & (a["v"] == b["v"]) if by_value else both
 
-    d = df.withColumn("_blk", block).withColumn("_st", F.struct(m.alias("m"), v.alias("v")))
+    d = _in_blocks(df, keys, order, block).withColumn("_st", F.struct(m.alias("m"), v.alias("v")))
     w = Window.partitionBy(*keys, "_blk").orderBy(*_ordered(order, False))
     prev = F.lag("_st").over(w)
     d = d.withColumn("_first", F.row_number().over(w) == 1).withColumn(
@@ -130,7 +168,7 @@ def member_runs(df: DataFrame, keys: Sequence[str], order: Sequence[Column], blo
     pass per (device, block) plus a carry from per-block counts, and only member rows
     are joined to that (small) carry, so non-member rows never travel a second time."""
     keys = list(keys)
-    d = df.withColumn("_blk", block).withColumn("_mem", F.coalesce(member, F.lit(False)))
+    d = _in_blocks(df, keys, order, block).withColumn("_mem", F.coalesce(member, F.lit(False)))
     w = (Window.partitionBy(*keys, "_blk").orderBy(*_ordered(order, False))
          .rowsBetween(Window.unboundedPreceding, 0))
     d = d.withColumn("_rn", F.count(F.lit(1)).over(w)).withColumn(

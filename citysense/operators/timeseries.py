@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citysense.functions.timeparts import epoch_seconds, hour_start
-from citysense.operators.sequence import carry_last, time_block, with_previous
+from citysense.operators.sequence import carry_last, nearest_values, time_block, with_previous
 
 
 def dedupe_last(df: DataFrame, keys: Sequence[str], order: Column, count_col: str | None = None) -> DataFrame:
@@ -119,8 +119,7 @@ def interpolate_linear(df: DataFrame, id_col: str, ts_col: str, value_col: str,
     v, ts = F.col(value_col), F.col(ts_col)
     blk = time_block(ts_col, block_seconds)
     obs = F.when(v.isNotNull(), F.struct(ts.alias("t"), v.alias("v")))
-    d = carry_last(df, [id_col], order, blk, obs, "_before")
-    d = carry_last(d, [id_col], order, blk, obs, "_after", reverse=True)
+    d = nearest_values(df, [id_col], order, blk, obs, "_before", "_after")
     t0 = epoch_seconds(F.col("_before.t"))
     t1 = epoch_seconds(F.col("_after.t"))
     span = t1 - t0

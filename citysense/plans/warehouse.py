@@ -20,6 +20,7 @@ from citysense.functions.timeparts import (
 from citysense.operators.joins import bounded_broadcast, referential_orphans
 from citysense.operators.quality import quality_gate, traffic_gate_rules
 from citysense.operators.readings import conformed_feed, long_readings, out_of_range, unit_of
+from citysense.operators.sequence import runs, time_block, with_previous
 from citysense.operators.timeseries import dedupe_last
 from citysense.operators.upsert import read_table, upsert
 from citysense.operators.zones import map_to_zones
@@ -323,6 +324,42 @@ def sensor_dimension(spark: SparkSession, data_dir: str, output_dir: str | None
     return spark.read.parquet(path)
 
 
+def sensor_location_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The periods in which each device stood at one position, with the lowest zone there.
+
+    A period lasts until the first reading from another position; the last one is open. Readings
+    before 2000 are clock resets. Of several positions at one time, the most northern counts, then
+    the most eastern. The periods depend on the readings alone, not on when or how often they came."""
+    readings = feed_positions(spark, data_dir).filter(
+        valid_time("timestamp") & F.col("location_lat").isNotNull() & F.col("location_lon").isNotNull())
+    places = (readings.groupBy("device_id", "timestamp")
+              .agg(F.max(F.struct("location_lat", "location_lon")).alias("place")))
+    time_of = lambda c: ([F.col(c)], time_block(c))
+    stays = runs(places, ["device_id"], *time_of("timestamp"), "place", "timestamp").select("device_id", "run_start", "value.*")
+    stays = with_previous(stays, ["device_id"], *time_of("run_start"), ["run_start"], prefix="next_", reverse=True)
+    out = map_to_zones(stays, Tables(spark, data_dir).zones(), mode="lowest").select(
+        F.col("device_id").alias("sensor_id"), F.col("run_start").alias("valid_from"), F.col("next_run_start").alias("valid_to"),
+        "location_lat", "location_lon", "zone_id", F.col("next_run_start").isNull().alias("is_current"))
+    path = _dir(spark, output_dir, "sensor_location_history")
+    write_parquet(out, path)
+    return spark.read.parquet(path)
+
+
+SENSOR_LOCATION_HISTORY_SQL = f"""
+WITH f AS (
+  SELECT sensor_id AS d, timestamp AS ts, location_lat AS lat, location_lon AS lon FROM traffic_feed
+  UNION ALL SELECT sensor_id, {AIR_TS_SQL}, location_lat, location_lon FROM air_feed
+  UNION ALL SELECT station_id, timestamp, location_lat, location_lon FROM weather_feed
+  UNION ALL SELECT meter_id, timestamp, location_lat, location_lon FROM energy_feed),
+p AS (SELECT d, ts, max((lat, lon)) AS place FROM f WHERE d IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND ts >= TIMESTAMP '2000-01-01' GROUP BY 1, 2),
+n AS (SELECT *, lag(place) OVER (PARTITION BY d ORDER BY ts) AS last FROM p),
+s AS (SELECT d, ts, place[1] AS lat, place[2] AS lon, lead(ts) OVER (PARTITION BY d ORDER BY ts) AS next FROM n WHERE last IS NULL OR last <> place)
+SELECT d AS sensor_id, ts AS valid_from, next AS valid_to, lat AS location_lat, lon AS location_lon,
+       (SELECT min(zone_id) FROM city_zones WHERE lat BETWEEN lat_min AND lat_max AND lon BETWEEN lon_min AND lon_max) AS zone_id, next IS NULL AS is_current
+FROM s
+"""
+
+
 def time_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per hour from the first to the last valid traffic hour, with calendar
     attributes and the event of that day."""

@@ -15,10 +15,12 @@ from citysense.functions.timeparts import parse_timestamp
 from citysense.operators import correlation as cor
 from citysense.operators import iforest
 from citysense.operators import ml
+from citysense.operators import sequence
 from citysense.operators.quality import hash_sample
 from citysense.operators.seasonality import classical_decomposition
 from citysense.operators.sequence import carry_last, member_runs, runs, time_block, with_previous
 from citysense.operators.spatial import nearest, pairs_within
+from citysense.operators.timeseries import interpolate_linear
 from citysense.operators.upsert import read_table, upsert
 from citysense.operators.zones import map_to_zones
 
@@ -62,7 +64,13 @@ def _series(spark, n_keys=3, n=400, seed=1):
     return spark.createDataFrame(rows, "key string, ts timestamp_ntz, pos int, v double")
 
 
-def test_with_previous_matches_plain_lag(spark):
+@pytest.fixture(params=[1_000_000, 10])
+def block_rows(request, monkeypatch):
+    """Blocks as they are, and with a limit that divides most of them."""
+    monkeypatch.setattr(sequence, "BLOCK_ROWS", request.param)
+
+
+def test_with_previous_matches_plain_lag(spark, block_rows):
     df = _series(spark)
     order = [F.col("ts"), F.col("pos")]
     got = with_previous(df, ["key"], order, time_block("ts", 3600), ["v", "pos"], prefix="p_")
@@ -77,7 +85,7 @@ def test_with_previous_matches_plain_lag(spark):
         sorted(tuple(r) for r in want_r.select("key", "pos", "n_pos").collect())
 
 
-def test_carry_last_matches_last_ignorenulls(spark):
+def test_carry_last_matches_last_ignorenulls(spark, block_rows):
     df = _series(spark, seed=3)
     order = [F.col("ts"), F.col("pos")]
     got = carry_last(df, ["key"], order, time_block("ts", 7200), F.col("v"), "c")
@@ -93,7 +101,7 @@ def test_carry_last_matches_last_ignorenulls(spark):
         sorted(tuple(r) for r in want_r.select("key", "pos", "c").collect())
 
 
-def test_runs_match_brute_force(spark):
+def test_runs_match_brute_force(spark, block_rows):
     df = _series(spark, seed=5)
     got = runs(df, ["key"], [F.col("ts"), F.col("pos")], time_block("ts", 3600), "v", "ts")
     got = sorted((r.key, r.run_start, r.run_length) for r in got.collect())
@@ -111,7 +119,7 @@ def test_runs_match_brute_force(spark):
     assert got == sorted(want)
 
 
-def test_member_runs_match_runs(spark):
+def test_member_runs_match_runs(spark, block_rows):
     df = _series(spark, seed=9)
     order = [F.col("ts"), F.col("pos")]
     flag = F.col("v") >= 2.0
@@ -122,6 +130,23 @@ def test_member_runs_match_runs(spark):
         sorted((r.key, r.run_start, r.run_length) for r in b.collect())
 
 
+def test_interpolation_matches_plain_windows_in_fewer_exchanges(spark, block_rows):
+    df = _series(spark, seed=13).dropDuplicates(["key", "ts"]).withColumn("v", F.when(F.rand(4) < 0.6, F.col("v")))
+    df = spark.createDataFrame(df.collect(), df.schema)
+    got = interpolate_linear(df, "key", "ts", "v", [F.col("ts")], 3600, "filled")
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 6
+    rows = sorted(df.collect(), key=lambda r: (r.key, r.ts))
+    want = []
+    for i, r in enumerate(rows):
+        near = [next((x for x in side if x.key == r.key and x.v is not None), None) for side in (rows[i - 1::-1] if i else [], rows[i + 1:])]
+        filled = r.v
+        if r.v is None and all(near) and near[1].ts - near[0].ts < dt.timedelta(hours=1):
+            filled = near[0].v + (near[1].v - near[0].v) * ((r.ts - near[0].ts) / (near[1].ts - near[0].ts))
+        want.append((r.key, r.ts, filled and round(filled, 9), r.v is None and filled is not None))
+    assert sorted((r.key, r.ts, r.filled and round(r.filled, 9), r.filled_flag) for r in got.collect()) == want
+    assert any(flag for *_, flag in want)
+
+
 def test_upsert_is_idempotent_and_latest_wins(spark, tmp_path):
     base = spark.createDataFrame([("a", 1, 1.0, 1), ("b", 1, 2.0, 1)], "k string, t int, v double, o int")
     path = str(tmp_path / "tbl")
