@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Rows with long texts go to Python workers in batches of about this size, since each batch is held
+# several times: in the executor, on its way, and in the worker's own arrays.
+ARROW_BATCH_BYTES = str(16 << 20)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -24,6 +27,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     return spark
 
 
