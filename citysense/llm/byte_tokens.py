@@ -39,7 +39,7 @@ _LATIN_SPLIT = re.compile(
 _BEYOND_LATIN = re.compile(r"[^\0-\x1b -\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]").search
 
 # Entries that a tokenizer remembers at most; a full memory is emptied, not extended.
-MEMORY = 100_000
+MEMORY = 300_000
 SHORT = 64
 
 
