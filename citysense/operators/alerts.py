@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citysense.operators.joins import bounded_broadcast
 from citysense.operators.sequence import member_runs, time_block, with_previous
-from citysense.functions.timeparts import epoch_seconds
+from citysense.functions.timeparts import epoch_seconds, hour_start
 
 
 def breach_distance(value, lower, upper):
@@ -17,23 +19,50 @@ def breach_distance(value, lower, upper):
     return F.greatest(below, above)
 
 
-def alert_episodes(readings: DataFrame, rules: DataFrame, block_seconds: int = 6 * 3600) -> DataFrame:
+def against_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Readings with each rule that watches them, their ``_dist`` outside its limits and ``_breach``."""
+    r = bounded_broadcast(rules.select("rule_id", "sensor_type", "metric", "lower_limit", "upper_limit",
+                                       "severity"))
+    dist = breach_distance(F.col("value"), F.col("lower_limit"), F.col("upper_limit"))
+    return (readings.join(r, ["sensor_type", "metric"]).withColumn("_dist", dist)
+            .withColumn("_breach", F.coalesce(F.col("_dist") > 0, F.lit(False))))
+
+
+def alert_episodes(readings: DataFrame, rules: DataFrame, block_seconds: int = 6 * 3600,
+                   first: Sequence[str] = ()) -> DataFrame:
     """Per rule and device, maximal runs of consecutive breaching readings.
 
     ``readings`` is (device_id, sensor_type, metric, timestamp, value, _order) with one
     row per device, metric and time; ``rules`` is the rule table. Returns rule_id,
-    device_id, severity, start_ts, end_ts, n_readings, peak (the most extreme value)."""
-    r = bounded_broadcast(rules.select("rule_id", "sensor_type", "metric", "lower_limit", "upper_limit",
-                                       "severity"))
-    j = readings.join(r, ["sensor_type", "metric"])
-    dist = breach_distance(F.col("value"), F.col("lower_limit"), F.col("upper_limit"))
-    j = j.withColumn("_dist", dist).withColumn("_breach", F.coalesce(F.col("_dist") > 0, F.lit(False)))
-    ep = member_runs(j, ["rule_id", "device_id"], [F.col("timestamp"), F.col("_order")],
+    device_id, severity, start_ts, end_ts, n_readings, peak (the most extreme value) and the
+    columns ``first`` of the episode's first reading."""
+    ep = member_runs(against_rules(readings, rules), ["rule_id", "device_id"], [F.col("timestamp"), F.col("_order")],
                      time_block("timestamp", block_seconds), F.col("_breach"),
                      [F.first("severity").alias("severity"), F.min("timestamp").alias("start_ts"),
                       F.max("timestamp").alias("end_ts"), F.count(F.lit(1)).alias("n_readings"),
-                      F.max_by("value", F.struct("_dist", "timestamp")).alias("peak")])
-    return ep.select("rule_id", "device_id", "severity", "start_ts", "end_ts", "n_readings", "peak")
+                      F.max_by("value", F.struct("_dist", "timestamp")).alias("peak"),
+                      *[F.min_by(c, "timestamp").alias(c) for c in first]])
+    return ep.select("rule_id", "device_id", "severity", "start_ts", "end_ts", "n_readings", "peak", *first)
+
+
+def corroboration(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per episode, the other devices of its zone with a reading in the clock hour of its start
+    (``n_peers``) and those of them that broke the same rule in that hour (``n_confirming``).
+
+    ``readings`` also has zone_id; an episode without a zone has no peers. Devices are counted once
+    per rule, zone and hour. The episode's own device is always among them, and in breach, so it is
+    taken off both counts and devices never have to be joined with each other."""
+    place = ["rule_id", "zone_id", "_hour"]
+    seen = (against_rules(readings.filter(F.col("zone_id").isNotNull()), rules)
+            .groupBy("rule_id", "zone_id", hour_start("timestamp").alias("_hour"), "device_id")
+            .agg(F.max("_breach").alias("_breach"))
+            .groupBy(*place).agg(F.count(F.lit(1)).alias("_devices"), F.count_if("_breach").alias("_breaching")))
+    episodes = alert_episodes(readings, rules, first=["zone_id"]).withColumn("_hour", hour_start("start_ts"))
+    others = lambda c: F.coalesce(F.col(c) - 1, F.lit(0)).cast("long")
+    return (episodes.join(seen, place, "left")
+            .select("rule_id", "device_id", "start_ts", "zone_id", others("_devices").alias("n_peers"),
+                    others("_breaching").alias("n_confirming"))
+            .withColumn("confirming_share", F.try_divide("n_confirming", "n_peers")))
 
 
 def episode_context(episodes: DataFrame, readings: DataFrame, span_hours: int = 6) -> DataFrame:

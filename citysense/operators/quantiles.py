@@ -23,8 +23,10 @@ def value_range(value: Column, ranges: int = RANGES) -> Column:
             .otherwise(F.lit(0)).cast("long"))
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float]) -> DataFrame:
-    """The keys and ``quantiles``, one per probability, interpolated between neighbouring values.
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilities: Sequence[float],
+                    interpolate: bool = True) -> DataFrame:
+    """The keys and ``quantiles``, one per probability, interpolated between neighbouring values
+    or the lower of the two.
 
     Null values and rows with a null key are left out. NaN counts as larger than all numbers."""
     there = F.col(value).isNotNull()
@@ -52,6 +54,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabilitie
     def quantile(p: float) -> Column:
         low, high = F.floor(position(p)).cast("long"), F.ceil(position(p)).cast("long")
         below, above = F.col("_at")[low], F.col("_at")[high]
+        if not interpolate:
+            return below
         return F.when(below == above, below).otherwise((high - position(p)) * below + (position(p) - low) * above)
 
     return found.select(*keys, F.array(*[quantile(p) for p in probabilities]).alias("quantiles"))

@@ -153,3 +153,24 @@ def interval_stats(iv: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.stddev_samp("interval_s").alias("std_interval_s"),
         F.count(F.lit(1)).alias("n_timestamps"),
     ).withColumn("cv", F.try_divide(F.col("std_interval_s"), F.col("mean_interval_s")))
+
+
+def daily_integral(df: DataFrame, key: str, ts: str, value: str, long_gap_seconds: float = 3600) -> DataFrame:
+    """Per device and date, the area under its value over time: key, date_day, ``hours`` covered,
+    ``total`` (value times hours) and ``estimated``, the part of it across long gaps.
+
+    The value changes linearly between readings, of which there is one per device and time. Stretches
+    over midnight are divided there. Time before a device's first and after its last reading isn't covered."""
+    before_ts, before = f"prev_{ts}", f"prev_{value}"
+    stretches = (with_previous(df.select(key, ts, value), [key], [F.col(ts)], time_block(ts), [ts, value])
+                 .filter(F.col(before_ts).isNotNull())
+                 .withColumn("date_day", F.explode(F.sequence(F.to_date(before_ts), F.to_date(ts)))))
+    start, end = epoch_seconds(before_ts), epoch_seconds(ts)
+    lo = F.greatest(start, epoch_seconds("date_day"))
+    hi = F.least(end, epoch_seconds(F.date_add("date_day", 1)))
+    level = lambda at: F.col(before) + (F.col(value) - F.col(before)) * ((at - start) / (end - start))
+    hours = (hi - lo) / 3600
+    parts = stretches.filter(hi > lo).select(key, "date_day", hours.alias("hours"), ((level(lo) + level(hi)) / 2 * hours).alias("total"),
+                                             (end - start >= long_gap_seconds).alias("_long"))
+    return parts.groupBy(key, "date_day").agg(F.sum("hours").alias("hours"), F.sum("total").alias("total"),
+                                              F.sum(F.when(F.col("_long"), F.col("total")).otherwise(0.0)).alias("estimated"))

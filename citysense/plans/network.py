@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from citysense.functions.timeparts import hour_start, ts_literal
 from citysense.operators import correlation as cor
+from citysense.operators.quality import standardize_coordinates
 from citysense.operators.sequence import carry_last, time_block
-from citysense.operators.spatial import most_frequent_position, nearest, pairs_within
+from citysense.operators.spatial import most_frequent_position, nearest, pairs_within, position_audit
 from citysense.operators.zones import map_to_zones
 from citysense.plans.day_one import AIR_TS_SQL, parsed_air
 from citysense.plans.series import air_grid
@@ -33,6 +34,13 @@ WHERE {HAVERSINE_SQL} <= 2.0
 """
 
 
+def registry_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered devices against the positions that technicians reported, to find those counted in
+    the wrong zone."""
+    t = Tables(spark, data_dir)
+    return position_audit(t.registry(), standardize_coordinates(t("position_reports")), t.zones())
+
+
 def air_pairs(spark: SparkSession, data_dir: str, max_km: float = 2.0) -> DataFrame:
     """Nearby registry pairs whose both ids report in the air feed, with r of hourly PM2.5."""
     t = Tables(spark, data_dir)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,15 +17,16 @@ from citysense.plans.network import ZONE_HOUR_CTE, zone_hour_feed_alignment
 from citysense.sources.tables import Tables
 
 
-def alert_readings(t: Tables) -> DataFrame:
+def alert_readings(t: Tables, keep: Sequence[str] = ()) -> DataFrame:
     """One reading per device, metric and time (last in table order), non-null values,
-    for the metrics some rule watches; only those measures are unpivoted. The watched
+    for the metrics some rule watches; only those measures are unpivoted. ``keep`` names
+    further columns that every feed has. The watched
     (feed, metric) pairs come from the rule table, which is small by nature."""
     watched: dict[str, list[str]] = {}
     for r in t.alert_rules().select("sensor_type", "metric").distinct().collect():
         watched.setdefault(r.sensor_type, []).append(r.metric)
-    long = long_readings(t, with_order=True, measures=watched).withColumnRenamed("measurement_type", "metric")
-    return dedupe_last(long.select("device_id", "sensor_type", "metric", "timestamp", "value", "_order"),
+    long = long_readings(t, with_order=True, keep=keep, measures=watched).withColumnRenamed("measurement_type", "metric")
+    return dedupe_last(long.select("device_id", "sensor_type", "metric", "timestamp", "value", *keep, "_order"),
                        ["device_id", "metric", "timestamp"], F.col("_order"))
 
 
@@ -50,6 +53,15 @@ def anomaly_context(spark: SparkSession, data_dir: str, span_hours: int = 6) ->
     return alerts.episode_context(ep, rd, span_hours)
 
 
+def alert_corroboration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each alert episode, how many other devices of the zone saw the same in that hour: many
+    point to an event in the city, none to a faulty device."""
+    t = Tables(spark, data_dir)
+    position = ["location_lat", "location_lon"]
+    readings = map_to_zones(alert_readings(t, keep=position), t.zones(), mode="lowest").drop(*position)
+    return alerts.corroboration(readings, t.alert_rules())
+
+
 def response_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return alerts.fire_after_quiet(threshold_alert_episodes(spark, data_dir), t.alert_rules())
@@ -208,3 +220,26 @@ af AS (SELECT e.rule_id, e.device_id, e.start_ts, avg(rd.value) AS mean_after, c
        GROUP BY 1, 2, 3)
 SELECT rule_id, device_id, start_ts, mean_before, n_before, mean_after, n_after FROM bf JOIN af USING (rule_id, device_id, start_ts)
 """
+
+
+def _alert_corroboration_sql() -> str:
+    from citysense.plans.warehouse import _long_ordered_sql
+    positions = _long_ordered_sql(", location_lat, location_lon")
+    return _episodes_sql() + f"""
+, places AS (SELECT device_id, measurement_type AS metric, timestamp, arg_max({{'location_lat': location_lat, 'location_lon': location_lon}}, frn) AS pos
+        FROM ({positions}) GROUP BY ALL),
+z AS (SELECT b.*, date_trunc('hour', b.timestamp) AS hour,
+             (SELECT min(zone_id) FROM city_zones c WHERE pos.location_lat BETWEEN c.lat_min AND c.lat_max
+              AND pos.location_lon BETWEEN c.lon_min AND c.lon_max) AS zone_id
+      FROM b JOIN places USING (device_id, metric, timestamp)),
+e AS (SELECT eps.rule_id, eps.device_id, eps.start_ts, z.zone_id, z.hour
+      FROM eps JOIN z ON z.rule_id = eps.rule_id AND z.device_id = eps.device_id AND z.timestamp = eps.start_ts)
+SELECT e.rule_id, e.device_id, e.start_ts, e.zone_id, count(DISTINCT o.device_id) AS n_peers,
+       count(DISTINCT o.device_id) FILTER (WHERE o.br) AS n_confirming,
+       count(DISTINCT o.device_id) FILTER (WHERE o.br) / nullif(count(DISTINCT o.device_id), 0) AS confirming_share
+FROM e LEFT JOIN z o ON o.rule_id = e.rule_id AND o.zone_id = e.zone_id AND o.hour = e.hour AND o.device_id <> e.device_id
+GROUP BY ALL
+"""
+
+
+ALERT_CORROBORATION_ORDERED_SQL = _alert_corroboration_sql()

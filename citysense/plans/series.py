@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from citysense.functions.timeparts import epoch_seconds, ts_literal, valid_time
 from citysense.operators import timeseries as ts
+from citysense.operators.joins import bounded_broadcast
+from citysense.operators.quantiles import exact_quantiles
 from citysense.operators.sequence import runs, time_block, with_previous
 from citysense.plans.day_one import AIR_TS_SQL, parsed_air
+from citysense.session import scratch_path
 from citysense.sources.tables import FEED_LABEL, DEVICE_COL, Tables, order_col
 
 TRAFFIC_MEASURES = ["vehicle_count", "avg_speed", "congestion_level", "road_type"]
@@ -464,3 +467,41 @@ SELECT meter_id, timestamp, power_consumption, prev_value, diff, pct_change, per
 OUTLIERS_RATE_ORDERED_SQL = RATE_CTE + """
 SELECT meter_id, timestamp, power_consumption, per_hour FROM r WHERE secs >= 1 AND abs(per_hour) > 200
 """
+
+
+# Power above this many times the meter's median was sent in watts instead of kilowatts.
+WATTS_ABOVE_MEDIANS = 100
+
+
+def daily_energy_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy used per meter and day in kWh, and the part of it that is estimated across gaps of an
+    hour or more."""
+    power = F.col("power_consumption")
+    usable = (F.col("meter_id").isNotNull() & valid_time("timestamp") & (power >= 0) & (power < float("inf")))
+    feed = Tables(spark, data_dir).energy(with_order=True).filter(usable)
+    path = scratch_path(spark, "power-readings")
+    ts.dedupe_last(feed.select("meter_id", "timestamp", "power_consumption", "_order"), ["meter_id", "timestamp"],
+                   order_col()).drop("_order").write.parquet(path)
+    readings = spark.read.parquet(path)
+    medians = exact_quantiles(readings, ["meter_id"], "power_consumption", [0.5]).select("meter_id", F.col("quantiles")[0].alias("_median"))
+    watts = (F.col("_median") > 0) & (power > WATTS_ABOVE_MEDIANS * F.col("_median"))
+    in_kw = (readings.join(bounded_broadcast(medians), "meter_id")
+             .withColumn("power_consumption", F.when(watts, power / 1000).otherwise(power)).drop("_median"))
+    return ts.daily_integral(in_kw, "meter_id", "timestamp", "power_consumption").select(
+        "meter_id", "date_day", "hours", F.col("total").alias("kwh"), F.col("estimated").alias("estimated_kwh"))
+
+
+DAILY_ENERGY_CONSUMPTION_ORDERED_SQL = """
+WITH d AS (SELECT meter_id, timestamp AS t, arg_max(power_consumption, file_row_number) AS p FROM energy_feed
+           WHERE meter_id IS NOT NULL AND timestamp >= TIMESTAMP '2000-01-01' AND isfinite(power_consumption) AND power_consumption >= 0
+           GROUP BY ALL),
+m AS (SELECT meter_id, median(p) AS m FROM d GROUP BY ALL),
+k AS (SELECT meter_id, t, CASE WHEN m > 0 AND p > 100 * m THEN p / 1000 ELSE p END AS p FROM d JOIN m USING (meter_id)),
+s AS (SELECT meter_id, t AS t1, p AS p1, lag(t) OVER w AS t0, lag(p) OVER w AS p0 FROM k WINDOW w AS (PARTITION BY meter_id ORDER BY t)),
+x AS (SELECT *, unnest(generate_series(date_trunc('day', t0), date_trunc('day', t1), INTERVAL 1 DAY)) AS day FROM s WHERE t0 IS NOT NULL),
+c AS (SELECT *, epoch(greatest(t0, day)) AS a, epoch(least(t1, day + INTERVAL 1 DAY)) AS b, epoch(t0) AS e0, epoch(t1) AS e1 FROM x),
+e AS (SELECT *, (b - a) / 3600 AS hours, (b - a) / 3600 * (p0 + (p1 - p0) * ((a + b) / 2 - e0) / (e1 - e0)) AS kwh FROM c WHERE b > a)
+SELECT meter_id, CAST(day AS DATE) AS date_day, sum(hours) AS hours, sum(kwh) AS kwh,
+       coalesce(sum(kwh) FILTER (WHERE e1 - e0 >= 3600), 0) AS estimated_kwh
+FROM e GROUP BY ALL
+"""
