@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citysense.llm.textops import frugal
 from citysense.sources.tables import load
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -194,6 +195,7 @@ def encoded(text: Column | str, rank_file: bytes) -> Column:
     """Column of each whole text's token ids; an empty array for null. Ids that don't decode to
     the text would stop the job."""
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @frugal
     def encode(texts: pa.Array) -> pa.Array:
         own, rows = tokenizer(rank_file), []
         for value in texts:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citysense.llm.counting import most_frequent
-from citysense.llm.textops import chunks, mix, shingle_hashes, word_hashes
+from citysense.llm.textops import chunks, frugal, give_back_memory, mix, shingle_hashes, word_hashes
 from citysense.operators.components import connected_components
 from citysense.operators.joins import bounded_broadcast
 from citysense.session import scratch_path
@@ -78,6 +78,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 waiting, size = [], 0
     if waiting:
         yield counted(waiting)
+    give_back_memory()
 
 
 def frequent_shingles(docs: DataFrame, limit: int = KNOWN_SHINGLES) -> np.ndarray:
@@ -116,6 +117,7 @@ def _profile(frequent: np.ndarray):
                          T.StructField("prefix", T.ArrayType(T.LongType()))])
 
     @F.arrow_udf(kind)
+    @frugal
     def profile(texts: pa.Array) -> pa.Array:
         by_value = np.argsort(shared.value)
         known = shared.value[by_value]
@@ -204,6 +206,7 @@ def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     texts = docs.select(F.xxhash64("text").alias("example"), "text").join(wanted, "example").groupBy("key").agg(F.max("text").alias("text"))
 
     @F.arrow_udf(T.BooleanType())
+    @frugal
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(_sets(left), _sets(right)):

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citysense.llm.textops import frugal
 from citysense.sources.tables import load
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -158,6 +159,7 @@ _SPAN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("en
 
 
 @F.arrow_udf(T.ArrayType(_SPAN))
+@frugal
 def personal_data(texts: pa.Array) -> pa.Array:
     """Column of the spans of personal data in each text; an empty array for null."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
@@ -165,6 +167,7 @@ def personal_data(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(T.StringType())
+@frugal
 def masked(texts: pa.Array) -> pa.Array:
     """Column of the texts with personal data masked; null stays null."""
     return pa.array([mask(t) for t in texts.to_pylist()], pa.string())

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citysense.llm.textops import chunks, word_hashes
+from citysense.llm.textops import chunks, frugal, word_hashes
 from citysense.sources.tables import load
 
 BITS = 17
@@ -52,6 +52,7 @@ _FEATURES = T.StructType([T.StructField("bucket", T.ArrayType(T.IntegerType())),
 
 
 @F.arrow_udf(_FEATURES)
+@frugal
 def text_features(texts: pa.Array) -> pa.Array:
     """Column of a text's distinct buckets and the share of its features in each."""
     buckets, shares = [], []
@@ -108,6 +109,7 @@ def score(text: Column | str, model: np.ndarray) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf(T.DoubleType())
+    @frugal
     def probability(texts: pa.Array) -> pa.Array:
         margins, bias = shared.value[:-1].astype(np.float64), float(shared.value[-1])
         out = np.empty(len(texts))

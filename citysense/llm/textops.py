@@ -6,7 +6,8 @@ Null texts read as empty. Words and word sequences are identified by 64-bit hash
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,23 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+def give_back_memory() -> None:
+    """Return the memory that Arrow no longer uses to the system. Python workers live longer than
+    their tasks, and other stages of a job need it."""
+    pa.default_memory_pool().release_unused()
+
+
+def frugal(work: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """A function of Arrow columns that gives back unused memory after each batch."""
+    @functools.wraps(work)
+    def run(*columns: pa.Array) -> pa.Array:
+        try:
+            return work(*columns)
+        finally:
+            give_back_memory()
+    return run
+
+
 def _byte_codes(fold_case: bool) -> np.ndarray:
     codes = np.arange(1, 257, dtype=np.uint64)
     if fold_case:
