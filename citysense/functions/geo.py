@@ -15,10 +15,11 @@ def _c(col) -> Column:
 
 
 def haversine_km(lat1, lon1, lat2, lon2) -> Column:
+    """Great-circle distance; null if a coordinate is missing."""
     la1, lo1, la2, lo2 = (F.radians(_c(c)) for c in (lat1, lon1, lat2, lon2))
     a = (F.pow(F.sin((la2 - la1) / 2), 2)
          + F.cos(la1) * F.cos(la2) * F.pow(F.sin((lo2 - lo1) / 2), 2))
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(a > 1, 1.0).otherwise(a)))
 
 
 def haversine_py(lat1, lon1, lat2, lon2) -> float:

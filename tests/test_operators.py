@@ -19,7 +19,7 @@ from citysense.operators import sequence
 from citysense.operators.quality import hash_sample
 from citysense.operators.seasonality import classical_decomposition
 from citysense.operators.sequence import carry_last, member_runs, runs, time_block, with_previous
-from citysense.operators.spatial import nearest, pairs_within
+from citysense.operators.spatial import nearest, pairs_within, position_audit
 from citysense.operators.timeseries import interpolate_linear
 from citysense.operators.upsert import read_table, upsert
 from citysense.operators.zones import map_to_zones
@@ -252,3 +252,23 @@ def test_scalar_rules(spark):
                               "m long, t long, o long")
     scores = [r.s for r in q.select(quality_score("m", "t", "o").alias("s")).collect()]
     assert [float(x) for x in scores] == [0.0, 0.95, 0.76, 0.2, 1.0]
+
+
+def test_position_audit_takes_medians_and_compares_zones(spark):
+    registry = spark.createDataFrame(
+        [("moved", 51.0, 4.0, "west"), ("right", 51.0, 4.0, "west"), ("outside", 51.0, 4.0, None), ("silent", 51.0, 4.0, "west")],
+        "sensor_id string, location_lat double, location_lon double, zone_id string")
+    reports = spark.createDataFrame(
+        [("moved", 51.0, 4.1), ("moved", 51.01, 4.1), ("moved", 51.02, 4.15), ("moved", -80.0, 4.9),
+         ("right", 51.0, 4.0), ("right", 51.0, 4.0), ("outside", 10.0, 4.0), ("silent", None, 4.0), ("unknown", 51.0, 4.0), (None, 51.0, 4.0)],
+        "sensor_id string, latitude double, longitude double")
+    zones = spark.createDataFrame(
+        [("west", 50.9, 51.1, 3.9, 4.05), ("east", 50.9, 51.1, 4.05, 4.2)],
+        "zone_id string, lat_min double, lat_max double, lon_min double, lon_max double").withColumns(
+            {"zone_name": F.lit("n"), "zone_type": F.lit("t")})
+    rows = {r.sensor_id: tuple(r)[1:] for r in position_audit(registry, reports, zones).collect()}
+    km = lambda lat, lon: round(haversine_py(51.0, 4.0, lat, lon), 3)
+    assert rows == {"moved": (4, 51.0, 4.1, km(51.0, 4.1), "west", "east", True),
+                    "right": (2, 51.0, 4.0, 0.0, "west", "west", False),
+                    "outside": (1, 10.0, 4.0, km(10.0, 4.0), None, None, False),
+                    "silent": (0, None, None, None, "west", None, None)}
