@@ -179,3 +179,20 @@ def test_quality_on_held_out_labels(spark):
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
     found = quality.document_quality(spark, folder).filter("held_out").join(labels, "doc_id")
     assert found.filter("predicted = quality").count() >= 0.95 * found.count()
+
+
+def test_suffixes_are_ranked_and_grouped_by_their_first_fifty_bytes():
+    random = np.random.default_rng(5)
+    for bits in (9, 40, 63):  # with and without room for places beside the keys
+        keys = random.integers(0, 1 << bits, 3000).astype(np.uint64)
+        keys[::3] = keys[0]
+        order, rank = repeated_passages._ranked(keys, bits)
+        assert (rank == np.unique(keys, return_inverse=True)[1]).all() and (np.diff(rank[order].astype(int)) >= 0).all()
+    # Made-up text of two letters: many common prefixes just below and above fifty bytes.
+    text = bytes(random.integers(97, 99, 90).astype(np.uint8)) + b"a" * 70
+    data = text + text[7:57] + text[8:60] + b"b" + text[20:69] + text
+    order, group = repeated_passages.common_starts(np.frombuffer(data, np.uint8))
+    names = {}
+    for at, name in zip(order, group):
+        names.setdefault(int(name), set()).add((data + b"\0")[at:at + 50])
+    assert all(len(starts) == 1 for starts in names.values()) and len(names) == len({(data + b"\0")[k:k + 50] for k in range(len(data) + 1)})
