@@ -38,3 +38,8 @@ def test_no_cartesian_or_python_rows(spark, job):
     p = plan(job(spark, folder("sf0.001")))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
     assert "BatchEvalPython" not in p
+
+
+@pytest.mark.parametrize("job", [network.missingness_correlation])
+def test_device_pairs_are_compared_without_joining_their_hours(spark, job):
+    assert "FlatMapGroupsInArrow" in plan(job(spark, folder("sf0.001")))
