@@ -11,35 +11,6 @@ from citysense.functions.numeric import guarded_corr, pairwise_count
 from citysense.operators import components
 
 
-def pair_correlations(pairs: DataFrame, grid: DataFrame, id_col: str, value_col: str,
-                      min_hours: int = 24) -> DataFrame:
-    """Pearson r per device pair over hours where both hourly values are non-null;
-    defined with at least ``min_hours`` such hours and neither side constant.
-    ``pairs`` has sensor_a, sensor_b (and any other columns, which are kept)."""
-    g = grid.filter(F.col(value_col).isNotNull()).select(id_col, "hour_ts", value_col)
-    ga = g.select(F.col(id_col).alias("sensor_a"), "hour_ts", F.col(value_col).alias("_va"))
-    gb = g.select(F.col(id_col).alias("sensor_b"), "hour_ts", F.col(value_col).alias("_vb"))
-    j = pairs.select("sensor_a", "sensor_b").join(ga, "sensor_a").join(gb, ["sensor_b", "hour_ts"])
-    r = j.groupBy("sensor_a", "sensor_b").agg(F.count(F.lit(1)).alias("n_hours"),
-                                              guarded_corr("_va", "_vb").alias("_r"))
-    r = r.withColumn("r", F.when(F.col("n_hours") >= min_hours, F.col("_r"))).drop("_r")
-    return pairs.join(r, ["sensor_a", "sensor_b"], "left")
-
-
-def lagged_correlations(pairs: DataFrame, grid: DataFrame, id_col: str, value_col: str,
-                        lags: Sequence[int], min_hours: int = 24) -> DataFrame:
-    """r(L) = Pearson of a's value at t and b's at t + L, per pair and lag."""
-    g = grid.filter(F.col(value_col).isNotNull()).select(id_col, "hour_ts", value_col)
-    ga = g.select(F.col(id_col).alias("sensor_a"), "hour_ts", F.col(value_col).alias("_va"))
-    gb = g.select(F.col(id_col).alias("sensor_b"), F.col("hour_ts").alias("_tb"), F.col(value_col).alias("_vb"),
-                  F.explode(F.array(*[F.lit(x) for x in lags])).alias("lag"))
-    gb = gb.withColumn("hour_ts", (F.col("_tb") - F.make_dt_interval(hours=F.col("lag"))).cast("timestamp_ntz"))
-    j = pairs.select("sensor_a", "sensor_b").join(ga, "sensor_a").join(gb, ["sensor_b", "hour_ts"])
-    r = j.groupBy("sensor_a", "sensor_b", "lag").agg(F.count(F.lit(1)).alias("n_hours"),
-                                                     guarded_corr("_va", "_vb").alias("_r"))
-    return r.withColumn("r", F.when(F.col("n_hours") >= min_hours, F.col("_r"))).drop("_r")
-
-
 def both_ends(pairs: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Each unordered pair as two directed rows: sensor_id, partner and ``cols``."""
     a = pairs.select(F.col("sensor_a").alias("sensor_id"), F.col("sensor_b").alias("partner"), *cols)
