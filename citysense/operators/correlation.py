@@ -13,9 +13,9 @@ from citysense.operators import components
 
 def both_ends(pairs: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Each unordered pair as two directed rows: sensor_id, partner and ``cols``."""
-    a = pairs.select(F.col("sensor_a").alias("sensor_id"), F.col("sensor_b").alias("partner"), *cols)
-    b = pairs.select(F.col("sensor_b").alias("sensor_id"), F.col("sensor_a").alias("partner"), *cols)
-    return a.unionByName(b)
+    a, b = F.col("sensor_a"), F.col("sensor_b")
+    ends = F.array(*[F.struct(x.alias("sensor_id"), y.alias("partner")) for x, y in ((a, b), (b, a))])
+    return pairs.select(F.inline(ends), *cols)
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "sensor_id") -> DataFrame:
