@@ -8,6 +8,8 @@ import pytest
 
 from citysense.functions.geo import haversine_py
 from citysense.operators import near_pairs
+from citysense.plans import network
+from conftest import folder
 
 START = dt.datetime(2025, 3, 1)
 
@@ -58,3 +60,13 @@ def test_pairs_equal_a_plain_calculation(spark, monkeypatch, tile):
     counted = near_pairs.near_pairs(pts, grid.filter("v is not null"), "sensor_id", "lat", "lon", 2.0).collect()
     assert {(r.sensor_a, r.sensor_b): (r.n_a, r.n_b, r.n_hours) for r in counted} == {
         (a, b): (len(series[a]), len(series[b]), len(series[a].keys() & series[b].keys())) for a, b in near}
+
+
+def test_clusters_follow_the_correlated_pairs(spark):
+    linked = network.air_pairs(spark, folder("sf0.01")).filter("r >= 0.7").collect()
+    found = {r.sensor_id: (r.cluster_id, r.cluster_size) for r in network.spatial_clusters(spark, folder("sf0.01")).collect()}
+    group = {s: s for s in found}
+    for r in linked:
+        low, high = sorted((group[r.sensor_a], group[r.sensor_b]))
+        group = {s: low if g == high else g for s, g in group.items()}
+    assert found == {s: (g, list(group.values()).count(g)) for s, g in group.items()}
