@@ -40,6 +40,6 @@ def test_no_cartesian_or_python_rows(spark, job):
     assert "BatchEvalPython" not in p
 
 
-@pytest.mark.parametrize("job", [network.missingness_correlation, network.propagation_delay, network.redundant_sensors, network.sensor_influence, network.correlation_decay, network.air_pairs])
+@pytest.mark.parametrize("job", [network.missingness_correlation, network.propagation_delay, network.redundant_sensors, network.sensor_influence, network.correlation_decay, network.air_pairs, network.zone_correlations])
 def test_device_pairs_are_compared_without_joining_their_hours(spark, job):
     assert "FlatMapGroupsInArrow" in plan(job(spark, folder("sf0.001")))
