@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citysense.operators.joins import bounded_broadcast
@@ -67,31 +67,35 @@ def corroboration(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
 def episode_context(episodes: DataFrame, readings: DataFrame, span_hours: int = 6) -> DataFrame:
     """Mean and count of the device's readings of the rule's metric in the span hours
-    before each episode start and after its end (an interval join done as an equi-join
-    on hour buckets followed by an exact filter)."""
-    ep = episodes.select("rule_id", "device_id", "metric", "start_ts", "end_ts")
-    rd = readings.select("device_id", "metric", F.col("timestamp").alias("_t"), F.col("value").alias("_v"),
-                         F.floor(epoch_seconds("timestamp") / 3600).cast("long").alias("_b"))
-
-    def window_hits(anchor: str, lo_off: int, hi_off: int, side: str) -> DataFrame:
-        a = epoch_seconds(anchor)
-        e = ep.withColumn("_b", F.explode(F.sequence(F.floor((a + lo_off * 3600) / 3600).cast("long"),
-                                                    F.floor((a + hi_off * 3600) / 3600).cast("long"))))
-        j = e.join(rd, ["device_id", "metric", "_b"])
-        t = epoch_seconds("_t")
-        if side == "before":
-            cond = (t >= a - span_hours * 3600) & (t < a)
-        else:
-            cond = (t > a) & (t <= a + span_hours * 3600)
-        return (j.filter(cond).groupBy("rule_id", "device_id", "start_ts")
-                .agg(F.avg("_v").alias(f"mean_{side}"), F.count(F.lit(1)).alias(f"n_{side}")))
-
-    before = window_hits("start_ts", -span_hours, 0, "before")
-    after = window_hits("end_ts", 0, span_hours, "after")
-    keys = ["rule_id", "device_id", "start_ts"]
-    out = episodes.select(*keys).join(before, keys, "left").join(after, keys, "left")
-    return out.select(*keys, "mean_before", F.coalesce("n_before", F.lit(0)).alias("n_before"),
-                      "mean_after", F.coalesce("n_after", F.lit(0)).alias("n_after"))
+    before each episode start and after its end.
+
+    Time is cut into blocks of the span, so each of these stretches is the end of one block and the
+    start of the next. Both are running totals at a mark set among the block's readings. Readings are
+    never joined with episodes, whose pairs would grow with the square of a busy device's rate."""
+    span = span_hours * 3600
+    start, end = epoch_seconds("start_ts"), epoch_seconds("end_ts")
+    block = lambda at: F.floor(at / span).cast("long")
+
+    def mark(side: str, at, shift: int, place: int, later: bool):
+        """A mark ``shift`` spans from ``at``, just before (-1) or after (1) a reading of that time."""
+        return F.struct(F.lit(side).alias("_side"), (at + shift * span).alias("_t"), (block(at) + shift).alias("_b"),
+                        F.lit(place).alias("_place"), F.lit(later).alias("_later"))
+
+    marks = episodes.select("rule_id", "device_id", "metric", "start_ts", F.inline(F.array(
+        mark("before", start, -1, -1, True), mark("before", start, 0, -1, False),
+        mark("after", end, 0, 1, True), mark("after", end, 1, 1, False))))
+    t = epoch_seconds("timestamp")
+    rows = readings.select("device_id", "metric", t.alias("_t"), block(t).alias("_b"), F.lit(0).alias("_place"), "value")
+    blocks = Window.partitionBy("device_id", "metric", "_b")
+    past = (Window.unboundedPreceding, Window.currentRow)
+    earlier = blocks.orderBy("_t", "_place").rowsBetween(*past)
+    later = blocks.orderBy(F.col("_t").desc(), F.col("_place").desc()).rowsBetween(*past)
+    total = lambda w: F.struct(F.sum("value").over(w).alias("sum"), F.count("value").over(w).alias("n"))
+    found = (rows.unionByName(marks, allowMissingColumns=True).withColumns({"_earlier": total(earlier), "_after": total(later)})
+             .filter(F.col("_side").isNotNull()).withColumn("_total", F.when(F.col("_later"), F.col("_after")).otherwise(F.col("_earlier"))))
+    of = lambda side, field: F.sum(F.when(F.col("_side") == side, F.col(f"_total.{field}")))
+    return found.groupBy("rule_id", "device_id", "start_ts").agg(*[c for side in ("before", "after") for c in (
+        F.try_divide(of(side, "sum"), of(side, "n")).alias(f"mean_{side}"), of(side, "n").alias(f"n_{side}"))])
 
 
 def fire_after_quiet(episodes: DataFrame, rules: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +50,9 @@ def threshold_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_context(spark: SparkSession, data_dir: str, span_hours: int = 6) -> DataFrame:
     """Mean and count of the device's readings of the metric in the hours before each
-    episode and after it; the readings are built once and shared by both steps."""
+    episode and after it."""
     t = Tables(spark, data_dir)
-    rd = alert_readings(t).persist(StorageLevel.MEMORY_AND_DISK)
+    rd = alert_readings(t)
     ep = episodes_with_metric(spark, data_dir, rd)
     return alerts.episode_context(ep, rd, span_hours)
 

@@ -21,6 +21,24 @@ def _readings(spark, n=600):
     return spark.createDataFrame(rows, "device_id string, sensor_type string, metric string, timestamp timestamp_ntz, value double, _order long")
 
 
+def test_context_of_episodes_matches_brute_force_without_joining_readings(spark):
+    readings = _readings(spark)
+    rules = spark.createDataFrame([(1, "air_quality", "pm25", None, 15.0, "warning"), (2, "air_quality", "pm25", 2.0, None, "info")], RULES)
+    episodes = alerts.alert_episodes(readings, rules).withColumn("metric", F.lit("pm25"))
+    kept = spark.createDataFrame(episodes.collect(), episodes.schema)
+    got = alerts.episode_context(kept, readings, 6)
+    assert "Join" not in got._jdf.queryExecution().executedPlan().toString()
+    span, rows, want = dt.timedelta(hours=6), readings.collect(), []
+    for e in kept.collect():
+        own = [r for r in rows if r.device_id == e.device_id]
+        sides = ([r.value for r in own if e.start_ts - span <= r.timestamp < e.start_ts],
+                 [r.value for r in own if e.end_ts < r.timestamp <= e.end_ts + span])
+        want.append((e.rule_id, e.device_id, e.start_ts, *[x for s in sides for x in (sum(s) / len(s) if s else None, len(s))]))
+    assert len(want) > 50
+    for a, b in zip(sorted(map(tuple, got.collect()), key=lambda r: r[:3]), sorted(want, key=lambda r: r[:3]), strict=True):
+        assert a[:3] == b[:3] and a[3:] == pytest.approx(b[3:])
+
+
 @pytest.mark.parametrize("limit", [1_000_000, 50])
 def test_dealt_readings_give_the_same_episodes_without_moving_again(spark, monkeypatch, limit):
     monkeypatch.setattr(sequence, "BLOCK_ROWS", limit)
