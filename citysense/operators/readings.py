@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +31,15 @@ def conformed_feed(t: Tables, table: str, with_order: bool = True, keep: Sequenc
 
 def long_readings(t: Tables, tables: Sequence[str] = tuple(FEED_LABEL), with_order: bool = True,
                   keep: Sequence[str] = (), drop_null_values: bool = True, need_device: bool = True,
-                  measures: dict[str, Sequence[str]] | None = None) -> DataFrame:
+                  measures: dict[str, Sequence[str]] | None = None,
+                  deal: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Unpivot every feed's measures into (device_id, sensor_type, timestamp,
     measurement_type, value); rows with an unparseable time are left out, and those
     with a null device unless ``need_device`` is false.
-    ``measures`` (feed label -> measure names) limits the unpivot to those measures."""
-    parts = []
+    ``measures`` (feed label -> measure names) limits the unpivot to those measures.
+    ``deal`` brings feed rows together by device and time while they are whole, so that each travels
+    once and not once per measure; columns it adds are kept."""
+    parts, names = [], F.lit(None).cast("array<string>")
     for table in tables:
         label = FEED_LABEL[table]
         cols = list(MEASURES[label]) if measures is None else [m for m in MEASURES[label]
@@ -45,14 +48,21 @@ def long_readings(t: Tables, tables: Sequence[str] = tuple(FEED_LABEL), with_ord
             continue
         df = conformed_feed(t, table, with_order, keep)
         ids = ["device_id", "sensor_type", "timestamp", *keep] + (["_order"] if with_order else [])
-        long = df.unpivot(ids, cols, "measurement_type", "value")
-        parts.append(long)
+        if deal is None:
+            parts.append(df.unpivot(ids, cols, "measurement_type", "value"))
+        else:
+            parts.append(df.select(*ids, F.array(*cols).alias("_values")))
+            names = F.when(F.col("sensor_type") == label, F.array(*[F.lit(c) for c in cols])).otherwise(names)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     out = out.filter(F.col("timestamp").isNotNull())
     if need_device:
         out = out.filter(F.col("device_id").isNotNull())
+    if deal is not None:
+        out = deal(out)
+        pairs = F.arrays_zip(names.alias("measurement_type"), F.col("_values").alias("value"))
+        out = out.select(*[c for c in out.columns if c != "_values"], F.inline(pairs).alias("measurement_type", "value"))
     if drop_null_values:
         out = out.filter(F.col("value").isNotNull())
     return out

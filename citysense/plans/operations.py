@@ -28,10 +28,10 @@ def alert_readings(t: Tables, keep: Sequence[str] = ()) -> DataFrame:
     watched: dict[str, list[str]] = {}
     for r in t.alert_rules().select("sensor_type", "metric").distinct().collect():
         watched.setdefault(r.sensor_type, []).append(r.metric)
-    long = long_readings(t, with_order=True, keep=keep, measures=watched).withColumnRenamed("measurement_type", "metric")
-    dealt = dealt_by_block(long.select("device_id", "sensor_type", "metric", "timestamp", "value", *keep, "_order"),
-                           ["device_id"], [F.col("timestamp")], time_block("timestamp"))
-    return dedupe_last(dealt, ["device_id", "_blk", "metric", "timestamp"], F.col("_order"))
+    deal = lambda rows: dealt_by_block(rows, ["device_id"], [F.col("timestamp")], time_block("timestamp"))
+    long = long_readings(t, with_order=True, keep=keep, measures=watched, deal=deal).withColumnRenamed("measurement_type", "metric")
+    return dedupe_last(long.select("device_id", "_blk", "sensor_type", "metric", "timestamp", "value", *keep, "_order"),
+                       ["device_id", "_blk", "metric", "timestamp"], F.col("_order"), together=True)
 
 
 def episodes_with_metric(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:

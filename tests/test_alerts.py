@@ -47,6 +47,6 @@ def test_dealt_readings_give_the_same_episodes_without_moving_again(spark, monke
     dealt = dealt_by_block(readings, ["device_id"], [F.col("timestamp")], time_block("timestamp"))
     counted = dealt.groupBy("device_id", "_blk", "metric", "timestamp").agg(F.max_by("value", "_order"))
     exchanges = [x for x in counted._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
-    assert sum("REPARTITION_BY_COL" in x for x in exchanges) == 1 and not any("timestamp#" in x for x in exchanges)
+    assert sum("REPARTITION_BY_NUM" in x for x in exchanges) == 1 and not any("timestamp#" in x for x in exchanges)
     whole, again = alerts.alert_episodes(readings, rules), alerts.alert_episodes(dealt, rules)
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, again.collect()))
