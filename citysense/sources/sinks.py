@@ -72,8 +72,10 @@ def compact_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
                       target_files: int | None = None, max_records_per_file: int = 2_000_000) -> str:
     """Rewrite a table compacted and clustered: rows range-partitioned and sorted by
     ``cluster_by`` so Parquet min/max statistics prune scans on those columns, with
-    as many files as the table's size needs and a bounded number of records in each."""
-    n = target_files or files_for(df)
+    as many files as the table's size needs and a bounded number of records in each.
+    Each task sorts about one file's rows, so its memory doesn't grow with the table."""
+    # Ranges are estimated, so they are planned to fill two thirds of a file: few then spill into a second, small one.
+    n = target_files or max(files_for(df), -(-3 * df.count() // (2 * max_records_per_file)))
     (df.repartitionByRange(n, *[F.col(c) for c in cluster_by])
      .sortWithinPartitions(*cluster_by)
      .write.mode("errorifexists")

@@ -63,6 +63,15 @@ def test_compaction_keeps_rows_and_sorts_files(spark, tmp_path):
         assert a.hi is None or b.lo is None or a.hi <= b.lo
 
 
+def test_compaction_gives_each_task_about_one_file(spark, tmp_path):
+    path = str(tmp_path / "c")
+    compact_clustered(spark.range(30_000).withColumn("k", F.xxhash64("id")), path, ["k"], max_records_per_file=3000)
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    tasks = {f.split("-")[1] for f in files}
+    assert spark.read.parquet(path).count() == 30_000
+    assert len(tasks) >= 10 and len(files) <= len(tasks) + 3
+
+
 def test_coordinates_to_decimal_degrees(spark):
     # made-up coordinate texts
     place = 51 + 13 / 60 + 40.75 / 3600
