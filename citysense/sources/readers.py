@@ -44,22 +44,26 @@ EXACT_CSV = EXACT | {"header": True, "quoteAll": True, "escape": '"', "nullValue
                      "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+# Text files are several times smaller when compressed, but then each is read by one task, so their length is limited.
+PACKED = {"compression": "gzip", "maxRecordsPerFile": 1_000_000}
+
+
 def _each_text(df: DataFrame, change) -> DataFrame:
     return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
                        for f in df.schema])
 
 
 def write_exact(df: DataFrame, path: str, file_format: str) -> str:
-    """CSV or JSON files that ``read_exact`` turns back into the same rows. Every record is one
-    line, so large files can still be split among tasks."""
+    """Compressed CSV or JSON files that ``read_exact`` turns back into the same rows. Every record is one
+    line, and a large table becomes many files, which tasks share."""
     if file_format == "json":
-        df.write.options(**EXACT, ignoreNullFields=False).json(path)
+        df.write.options(**EXACT, **PACKED, ignoreNullFields=False).json(path)
     else:
         def escaped(text):
             for plain, code in ESCAPES:
                 text = F.replace(text, F.lit(plain), F.lit(code))
             return text
-        _each_text(df, escaped).write.options(**EXACT_CSV).csv(path)
+        _each_text(df, escaped).write.options(**EXACT_CSV, **PACKED).csv(path)
     return path
 
 

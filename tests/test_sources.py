@@ -2,12 +2,13 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from citysense.functions.geo import LATITUDE, LONGITUDE, to_decimal_degrees
-from citysense.plans.day_one import row_differences
+from citysense.plans.day_one import compare_rows, row_differences
 from citysense.sources import schemas
 from citysense.sources.readers import read_csv, read_exact, read_json, read_with_schema, write_csv, write_exact
 from citysense.sources.sinks import compact_clustered, delete_expired_partitions, files_for, overwrite_partitions
@@ -104,6 +105,21 @@ def test_text_formats_are_lossless(spark, tmp_path, file_format):
     assert tuple(row_differences(df, back.filter("n is not null or t is not null").union(df.limit(2))).first()) == (4, 1)
 
 
+def test_tables_are_compared_in_one_pass(spark):
+    left, less, more = (spark.createDataFrame(rows, "a int, b string") for rows in (
+        [(1, "x"), (1, "x"), (None, None)], [(1, "x")], [(None, None), (1, "x"), (1, "x"), (2, None)]))
+    found = compare_rows(left, {"less": less, "more": more})
+    assert found._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(a") == 1
+    assert sorted(map(tuple, found.collect())) == [("less", 3, 1, 2, 0), ("more", 3, 4, 0, 1)]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_text_files_are_compressed(spark, tmp_path, file_format):
+    path = write_exact(spark.range(20_000).selectExpr("id", "'the same text' AS t"), str(tmp_path / "out"), file_format)
+    size = sum(f.stat().st_size for f in Path(path).glob("part-*"))
+    assert 0 < size < 20_000 * len("the same text")
+
+
 def test_file_count_follows_the_size(spark):
     traffic = Tables(spark, folder("sf0.001")).traffic()
     assert files_for(traffic) == 1 and files_for(traffic, file_bytes=10_000) > 3
