@@ -15,6 +15,7 @@ from citysense.operators import timeseries as ts
 from citysense.operators.joins import bounded_broadcast
 from citysense.operators.quality import quality_gate
 from citysense.operators.readings import conformed_feed
+from citysense.operators.sequence import dealt_by_block, time_block
 from citysense.operators.upsert import read_table, upsert
 from citysense.session import run_folder, scratch_path
 from citysense.sources.schemas import MEASURES, VALID_RANGES
@@ -36,22 +37,24 @@ def clean_feeds_lineage(spark: SparkSession, data_dir: str, as_of: str = "2025-0
     changed, the methods applied, a quality score and the processing time."""
     t = Tables(spark, data_dir)
     parts = []
-    for table in FEED_LABEL:
+    for table, label in FEED_LABEL.items():
         f = conformed_feed(t, table, with_order=True).filter(
             F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
-        d = ts.dedupe_last(f, ["device_id", "timestamp"], F.col("_order"), count_col="copies")
-        label = FEED_LABEL[table]
-        long = d.unpivot(["device_id", "sensor_type", "timestamp", "_order", "copies"], list(MEASURES[label]),
-                         "measure", "original_value")
-        parts.append(long)
-    long = parts[0]
+        # Whole rows are dealt out once; they are deduplicated and filled where they are, and split into measures last.
+        f = dealt_by_block(f, ["device_id"], [F.col("timestamp")], time_block("timestamp"))
+        d = ts.dedupe_last(f, ["device_id", "_blk", "timestamp"], F.col("_order"), count_col="copies", together=True)
+        measures = list(MEASURES[label])
+        d = d.withColumns({f"_converted_{m}": F.when(F.col(m) > WATT_SUSPECT_KW, F.col(m) / 1000.0).otherwise(F.col(m))
+                           if m == "power_consumption" else F.col(m) for m in measures})
+        d = ts.interpolate_columns(d, "device_id", "timestamp", {f"_converted_{m}": (f"_filled_{m}", f"_flag_{m}") for m in measures},
+                                   [F.col("timestamp"), F.col("_order")], max_gap_minutes * 60.0)
+        parts.append(d.select("device_id", "sensor_type", "timestamp", "copies", F.inline(F.array(*[
+            F.struct(F.lit(m).alias("measure"), F.col(m).alias("original_value"), F.col(f"_filled_{m}").alias("_filled"),
+                     F.col(f"_flag_{m}").alias("filled_flag")) for m in measures]))))
+    filled = parts[0]
     for p in parts[1:]:
-        long = long.unionByName(p)
-    long = long.withColumn("series", F.concat_ws("|", "device_id", "measure"))
+        filled = filled.unionByName(p)
     watts = (F.col("measure") == "power_consumption") & (F.col("original_value") > WATT_SUSPECT_KW)
-    long = long.withColumn("_converted", F.when(watts, F.col("original_value") / 1000.0).otherwise(F.col("original_value")))
-    filled = ts.interpolate_linear(long, "series", "timestamp", "_converted",
-                                   [F.col("timestamp"), F.col("_order")], max_gap_minutes * 60.0, "_filled")
     v = F.col("_filled")
     lo_expr, hi_expr = F.lit(None).cast("double"), F.lit(None).cast("double")
     for m in set(sum((list(x) for x in MEASURES.values()), [])):

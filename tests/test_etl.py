@@ -1,10 +1,14 @@
 """Invariants of the cleaning and loading jobs, and reruns that must change nothing."""
 
+import datetime as dt
+import re
+
 from pyspark.sql import functions as F
 
 from citysense.operators.upsert import read_table
 from citysense.plans import etl, warehouse
-from citysense.sources.schemas import VALID_RANGES
+from citysense.sources.schemas import RAW, VALID_RANGES
+from citysense.sources.tables import FEED_LABEL
 from conftest import folder
 
 
@@ -26,6 +30,24 @@ def test_lineage_invariants(spark):
     assert len(keys) == len(set(keys))
 
 
+def test_lineage_fills_all_measures_where_whole_rows_were_dealt(spark, tmp_path):
+    # readings made up for the test: power in watts, then a short gap in two measures across a block's end
+    start = dt.datetime(2025, 3, 1, 5, 50)
+    energy = [("EM-1", 2000.0, 4.0), ("EM-1", None, None), ("EM-1", 4.0, 8.0)]
+    for table, label in FEED_LABEL.items():
+        names = RAW[label].fieldNames()
+        rows = [{"meter_id": d, "timestamp": start + dt.timedelta(minutes=10 * i), "power_consumption": p, "current": c}
+                for i, (d, p, c) in enumerate(energy)] if label == "energy" else []
+        spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], RAW[label]).write.parquet(str(tmp_path / f"{table}.parquet"))
+    df = etl.clean_feeds_lineage(spark, str(tmp_path))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) == {"device_id"}
+    got = {(r.measure, r.timestamp.minute): (r.cleaned_value, r.methods) for r in df.collect()}
+    assert len(got) == 12
+    assert got["power_consumption", 50] == (2.0, ["unit_converted"])
+    assert got["power_consumption", 0] == (3.0, ["interpolated"]) and got["current", 0] == (6.0, ["interpolated"])
+
+
 def test_batch_etl_accounts_for_every_row_and_reruns_unchanged(spark, tmp_path):
     out = str(tmp_path / "facts")
     first = {r.feed: r for r in etl.batch_etl_typed_facts(spark, folder("odd"), output_dir=out).collect()}
